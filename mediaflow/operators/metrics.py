@@ -2,7 +2,9 @@
 
 Counters cover *every* delivery.  Each distinct payload of a message is decoded
 once (see ``sources.messages.payload_variants``) and its counts are weighted by
-the number of deliveries that carried it, so repeats cost nothing extra.
+the number of deliveries that carried it, so repeats cost nothing extra.  The
+decoded status rows carry each payload's topic, ``copies``, ``variant`` and
+``delivered_at`` (arrival times of its deliveries).
 """
 
 from __future__ import annotations
@@ -11,14 +13,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mediaflow.operators import extract
-from mediaflow.sources.messages import deliveries, utf8_text
+from mediaflow.sources.messages import deliveries, message_id_of, utf8_text
 
 
 def _per_variant(status: DataFrame, quads: DataFrame) -> DataFrame:
-    """Per decoded payload (msg_key): failed flag, named graphs, quads and media items."""
+    """Per decoded payload (msg_key): topic, copies, failed flag, named graphs, quads and media items."""
     items = extract.media_candidates(quads).groupBy("msg_id").agg(F.count_distinct("url").alias("media_items"))
     return status.join(items, "msg_id", "left").select(
         F.col("msg_id").alias("msg_key"),
+        "topic",
+        "copies",
         F.col("reason").isNotNull().alias("failed"),
         F.coalesce("n_graphs", F.lit(0)).alias("named_graphs"),
         F.coalesce("n_quads", F.lit(0)).alias("quads"),
@@ -26,12 +30,13 @@ def _per_variant(status: DataFrame, quads: DataFrame) -> DataFrame:
     )
 
 
-def message_counters(feed: DataFrame, variants: DataFrame, status: DataFrame, quads: DataFrame) -> DataFrame:
+def message_counters(feed: DataFrame, status: DataFrame, quads: DataFrame) -> DataFrame:
     """Per topic: messages, bytes, failed, empty datasets, named graphs, quads and media items.
 
-    ``status`` and ``quads`` are the decoded frames of ``variants`` keyed by msg_key.
+    ``status`` and ``quads`` are the decoded payload variants keyed by msg_key,
+    with ``copies`` on the status rows; every count is weighted by copies.
     """
-    per = _per_variant(status, quads).join(variants.select("msg_key", "topic", "copies"), "msg_key")
+    per = _per_variant(status, quads)
     weighted = per.groupBy("topic").agg(
         F.sum(F.when(F.col("failed"), F.col("copies")).otherwise(0)).alias("failed"),
         F.sum(F.col("named_graphs") * F.col("copies")).alias("named_graphs"),
@@ -51,14 +56,15 @@ def message_counters(feed: DataFrame, variants: DataFrame, status: DataFrame, qu
     )
 
 
-def feed_key_load(feed: DataFrame, variants: DataFrame, status: DataFrame) -> DataFrame:
+def feed_key_load(feed: DataFrame, status: DataFrame) -> DataFrame:
     """Per (topic, key_text): messages, bytes, failed deliveries, first and last arrival.
 
-    A hot key is only a grouping key here; partial aggregation folds its rows
-    on the map side before the shuffle.
+    ``status`` rows of the payload variants carry ``variant``; a delivery failed
+    when its payload variant was rejected.  A hot key is only a grouping key
+    here; partial aggregation folds its rows on the map side before the shuffle.
     """
-    failed = status.where(F.col("reason").isNotNull()).select(F.col("msg_id").alias("msg_key")).join(
-        variants.select("msg_key", "msg_id", "variant"), "msg_key").select("msg_id", "variant", F.lit(1).alias("_failed"))
+    failed = status.where(F.col("reason").isNotNull()).select(
+        message_id_of("msg_id").alias("msg_id"), "variant", F.lit(1).alias("_failed"))
     d = deliveries(feed).join(failed, ["msg_id", "variant"], "left")
     return d.groupBy("topic", utf8_text("key").alias("key_text")).agg(
         F.count(F.lit(1)).cast("bigint").alias("messages"),
@@ -84,15 +90,17 @@ def replayed_messages(feed: DataFrame) -> DataFrame:
     return g.select("msg_id", "deliveries", "first_received", "last_received", same.alias("same_payload"))
 
 
-def publication_latency(pub_dates: DataFrame, delivery_keys: DataFrame, variants: DataFrame) -> DataFrame:
+def publication_latency(pub_dates: DataFrame, status: DataFrame) -> DataFrame:
     """Per topic: strict (delays >= 0) and lenient mean delay in ms, integer division, 0 when empty.
 
-    ``pub_dates`` are publication_date rows keyed by msg_key; each is paired
-    with every delivery of its payload.
+    ``pub_dates`` are publication_date rows keyed by msg_key; ``status`` rows of
+    the payload variants carry ``delivered_at``, the arrival times of every
+    delivery of that payload.  Each record is paired with each of them.
     """
     recs = pub_dates.where(F.col("pub_date").isNotNull()).select(F.col("msg_id").alias("msg_key"), "pub_date")
-    per_delivery = delivery_keys.groupBy("msg_key", "received_at").agg(F.count(F.lit(1)).alias("n"))
-    j = recs.join(per_delivery, "msg_key").join(variants.select("msg_key", "topic"), "msg_key")
+    arrivals = status.select(F.col("msg_id").alias("msg_key"), "topic", F.explode("delivered_at").alias("received_at"))
+    per_delivery = arrivals.groupBy("msg_key", "topic", "received_at").agg(F.count(F.lit(1)).alias("n"))
+    j = recs.join(per_delivery, "msg_key")
     delay = F.unix_millis("received_at") - F.unix_millis("pub_date")
     agg = j.groupBy("topic").agg(
         F.sum(F.when(delay >= 0, delay * F.col("n"))).alias("s_sum"),
@@ -100,9 +108,8 @@ def publication_latency(pub_dates: DataFrame, delivery_keys: DataFrame, variants
         F.sum(delay * F.col("n")).alias("l_sum"),
         F.sum(F.col("n")).alias("l_n"),
     )
-    topics = variants.select("topic").distinct()
+    topics = status.select("topic").distinct()
     out = topics.join(agg, "topic", "left")
-
     return out.select(
         "topic",
         F.coalesce(F.expr("s_sum div nullif(s_n, 0)"), F.lit(0)).cast("bigint").alias("strict_mean"),

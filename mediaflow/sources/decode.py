@@ -13,9 +13,10 @@ status rows.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -33,8 +34,9 @@ _TERM_FIELDS = ("graph", "subject", "predicate", "object", "object_kind", "datat
 _BATCH_ROWS = 50_000
 
 
-def _emit(batch: pa.RecordBatch, src: list[int], cols: dict[str, list]) -> pa.RecordBatch:
+def _emit(batch: pa.RecordBatch, src: list[int], cols: dict[str, list], carry: tuple[str, ...]) -> pa.RecordBatch:
     idx = pa.array(src, pa.int64())
+    is_status = pa.array([k == "status" for k in cols["row_kind"]], pa.bool_())
     arrays = {
         "msg_id": batch.column("msg_id").take(idx),
         "topic": batch.column("topic").take(idx),
@@ -43,12 +45,26 @@ def _emit(batch: pa.RecordBatch, src: list[int], cols: dict[str, list]) -> pa.Re
     arrays.update({k: pa.array(v, pa.string()) for k, v in cols.items() if k not in ("n_quads", "n_graphs")})
     arrays["n_quads"] = pa.array(cols["n_quads"], pa.int64())
     arrays["n_graphs"] = pa.array(cols["n_graphs"], pa.int64())
-    order = ["msg_id", "topic", "received_at", "row_kind", *_TERM_FIELDS, "reason", "error", "n_quads", "n_graphs"]
+    for name in carry:
+        taken = batch.column(name).take(idx)
+        arrays[name] = pc.if_else(is_status, taken, pa.nulls(len(src), taken.type))
+    order = ["msg_id", "topic", "received_at", "row_kind", *_TERM_FIELDS, "reason", "error", "n_quads", "n_graphs",
+             *carry]
     return pa.RecordBatch.from_arrays([arrays[k] for k in order], names=order)
 
 
-def _decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Parse each payload; message-level columns are copied with Arrow ``take``."""
+def _decoder(carry: tuple[str, ...]):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _decode_batches(batches, carry)
+    return run
+
+
+def _decode_batches(batches: Iterator[pa.RecordBatch], carry: tuple[str, ...] = ()) -> Iterator[pa.RecordBatch]:
+    """Parse each payload; message-level columns are copied with Arrow ``take``.
+
+    Columns named in ``carry`` are copied onto the status row of each payload
+    and left null on its quad rows.
+    """
     names = ("row_kind", *_TERM_FIELDS, "reason", "error", "n_quads", "n_graphs")
     for batch in batches:
         payloads = batch.column("payload").to_pylist()
@@ -81,24 +97,28 @@ def _decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             cols["n_quads"].append(None if error else len(quads))
             cols["n_graphs"].append(None if error else len(graphs))
             if len(src) >= _BATCH_ROWS:
-                yield _emit(batch, src, cols)
+                yield _emit(batch, src, cols, carry)
                 src, cols = [], {k: [] for k in names}
         if src:
-            yield _emit(batch, src, cols)
+            yield _emit(batch, src, cols, carry)
 
 
-def decode_messages(messages: DataFrame, key: str = "msg_id") -> DataFrame:
-    """Decode payloads of ``messages`` (columns ``key``, topic, value) into quad and status rows.
+def decode_messages(messages: DataFrame, key: str = "msg_id", carry: Sequence[str] = ()) -> DataFrame:
+    """Decode payloads of ``messages`` (columns ``key``, topic, received_at, value) into quad and status rows.
 
     The output column ``msg_id`` holds the given key.  Status rows have
     ``reason`` null for decoded payloads and 'empty', 'encoding' or 'syntax'
-    for rejects.
+    for rejects.  Columns named in ``carry`` are kept on status rows.
     """
     ship_package(messages.sparkSession)
+    carry = tuple(carry)
+    carry_types = {f.name: f.dataType.simpleString() for f in messages.schema.fields if f.name in carry}
+    schema = DECODED_SCHEMA + "".join(f", {c} {carry_types[c]}" for c in carry)
     m = messages.select(
         F.col(key).alias("msg_id"),
         "topic",
         "received_at",
+        *carry,
         F.when(F.col("value").isNull() | (F.octet_length("value") == 0), F.lit("empty"))
         .when(~F.is_valid_utf8(F.col("value").cast("string")), F.lit("encoding"))
         .alias("reason"),
@@ -111,9 +131,10 @@ def decode_messages(messages: DataFrame, key: str = "msg_id") -> DataFrame:
         F.when(F.col("reason") == "empty", F.lit("empty payload")).otherwise(F.lit("payload is not valid UTF-8")).alias("error"),
         F.lit(None).cast("bigint").alias("n_quads"),
         F.lit(None).cast("bigint").alias("n_graphs"),
+        *carry,
     )
-    parsed = m.where(F.col("reason").isNull()).select("msg_id", "topic", "received_at", "payload").mapInArrow(
-        _decode_batches, DECODED_SCHEMA
+    parsed = m.where(F.col("reason").isNull()).select("msg_id", "topic", "received_at", "payload", *carry).mapInArrow(
+        _decoder(carry), schema
     )
     return parsed.unionByName(pre_rejected)
 
@@ -133,7 +154,6 @@ def quads_of(decoded: DataFrame) -> DataFrame:
 
 
 def status_of(decoded: DataFrame) -> DataFrame:
-    """One status row per decoded payload: reason (null if decoded), error, counts."""
-    return decoded.where(F.col("row_kind") == "status").select(
-        "msg_id", "topic", "received_at", "reason", "error", "n_quads", "n_graphs"
-    )
+    """One status row per decoded payload: reason (null if decoded), error, counts and carried columns."""
+    quad_only = set(_TERM_FIELDS) | {"row_kind"}
+    return decoded.where(F.col("row_kind") == "status").select(*[c for c in decoded.columns if c not in quad_only])

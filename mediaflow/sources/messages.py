@@ -129,6 +129,7 @@ def payload_variants(feed: DataFrame, topics: Sequence[str] | None = None) -> Da
         F.first("value").alias("value"),
         F.max("received_at").alias("received_at"),
         F.count(F.lit(1)).alias("copies"),
+        F.collect_list("received_at").alias("delivered_at"),
     )
     w = Window.partitionBy("msg_id").orderBy(*_latest_order())
     v = v.withColumn("is_latest", F.row_number().over(w) == 1)
@@ -136,7 +137,8 @@ def payload_variants(feed: DataFrame, topics: Sequence[str] | None = None) -> Da
         F.when(F.col("is_latest"), F.col("msg_id"))
         .otherwise(F.concat(F.col("msg_id"), F.lit("#"), F.col("variant").cast("string")))
         .alias("msg_key"),
-        "msg_id", "variant", "topic", "partition", "offset", "received_at", "value", "copies", "is_latest",
+        "msg_id", "variant", "topic", "partition", "offset", "received_at", "value", "copies", "delivered_at",
+        "is_latest",
     )
 
 
