@@ -13,6 +13,7 @@ from __future__ import annotations
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from mediaflow import vocab
 from mediaflow.functions.iri import canonical_iri, is_main_entity
@@ -55,7 +56,11 @@ def file_ranks(kb_lines: DataFrame) -> DataFrame:
     return files.select("file", F.dense_rank().over(Window.orderBy("file")).cast("int").alias("file_rank"))
 
 
-@F.pandas_udf("subject string, predicate string, object string, object_kind string, datatype string, lang string")
+_PARSED = T.StructType([T.StructField(n, T.StringType()) for n in
+                        ("subject", "predicate", "object", "object_kind", "datatype", "lang")])
+
+
+@F.pandas_udf(_PARSED)
 def _parse_escaped(lines: pd.Series) -> pd.DataFrame:
     rows = []
     for line in lines:

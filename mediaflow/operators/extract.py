@@ -288,6 +288,29 @@ def extract_ocr(quads: DataFrame, cap: int = vocab.SEGMENT_CAP) -> DataFrame:
     return cap_segments(ocr_segments(quads), cap)
 
 
+def programme_details(quads: DataFrame) -> DataFrame:
+    """Programme details attached to audio tracks: one row per (message, programme).
+
+    Each ``mv:hasProgDetail`` node of an audio track names the programme's
+    title, source channel, scheduled start and image.  Several values in one
+    message give the smallest.
+    """
+    trk = tracks(quads, vocab.AUDIO_TRACK, "/audio")
+    links = quads.where(F.col("predicate") == vocab.HAS_PROG_DETAIL).select(
+        "msg_id", F.col("subject").alias("track_url"), F.col("object").alias("node")).join(trk, ["msg_id", "track_url"])
+    preds = [vocab.HAS_PD_TITLE, vocab.HAS_PD_SOURCE, vocab.HAS_PD_START_TIME, vocab.HAS_PD_IMAGE_URL]
+    props = quads.where(F.col("predicate").isin(preds)).groupBy("msg_id", F.col("subject").alias("node")).agg(
+        _pick(vocab.HAS_PD_TITLE, LITERAL_KIND).alias("title"),
+        _pick(vocab.HAS_PD_SOURCE, LITERAL_KIND).alias("source"),
+        _pick(vocab.HAS_PD_START_TIME).alias("start_text"),
+        _pick(vocab.HAS_PD_IMAGE_URL, IRI_KIND).alias("image"),
+    )
+    rows = links.join(props, ["msg_id", "node"]).groupBy("msg_id", F.col("program_url").alias("url")).agg(
+        F.min("title").alias("title"), F.min("source").alias("source"),
+        F.min(as_timestamp("start_text")).alias("scheduled_start"), F.min("image").alias("image"))
+    return rows
+
+
 # ---------------------------------------------------------------------------
 # Per-message counts and publication dates
 # ---------------------------------------------------------------------------

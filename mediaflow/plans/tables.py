@@ -5,12 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Stored media tables per kind of media_store, with the columns each keeps.
+# Stored media tables per kind of media_store, with the columns each keeps ((source, name) renames).
 MEDIA_KIND_COLUMNS = {
     "news": ["url", "created", "title", "content", "lang", "source", "stored_at"],
     "post": ["url", "created", "lang", "content", "stored_at"],
-    "program": ["url", F.col("created").alias("broadcast_date"), "title", F.col("content").alias("description"),
-                "stored_at"],
+    "program": ["url", ("created", "broadcast_date"), "title", ("content", "description"), "stored_at"],
 }
 # Stored segment tables per kind of segment_store.
 SEGMENT_KIND_COLUMNS = {
@@ -56,7 +55,8 @@ def search_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def media_of_kind(media_df: DataFrame, kind: str) -> DataFrame:
     """Stored media rows of one kind with that kind's table columns."""
-    return media_df.where(F.col("kind") == kind).select(*MEDIA_KIND_COLUMNS[kind])
+    cols = [F.col(c[0]).alias(c[1]) if isinstance(c, tuple) else F.col(c) for c in MEDIA_KIND_COLUMNS[kind]]
+    return media_df.where(F.col("kind") == kind).select(*cols)
 
 
 def segments_of_kind(segment_df: DataFrame, kind: str) -> DataFrame:

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from mediaflow.shipping import ship_package
 from mediaflow.sources.messages import utf8_text
+from mediaflow.sources.store import checkpoint_root
 from mediaflow.sources.trig import TrigError, parse_trig
 
 DECODED_SCHEMA = (
@@ -145,6 +146,7 @@ def materialise(df: DataFrame) -> DataFrame:
     Uses a reliable checkpoint in the session's checkpoint directory, which on a
     cluster is shared storage, so lost executors do not force a re-parse.
     """
+    checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
 
 

@@ -10,6 +10,7 @@ add files to one directory instead.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 from collections.abc import Sequence
 
@@ -18,14 +19,27 @@ from pyspark.sql import functions as F
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder the cluster names for checkpoints; raises if none is set."""
-    d = spark.conf.get("spark.checkpoint.dir", None)
-    if not d:
-        opt = spark.sparkContext._jsc.sc().getCheckpointDir()
-        d = opt.get() if opt.isDefined() else None
-    if not d:
-        raise RuntimeError("set spark.checkpoint.dir (shared storage) before running jobs that write tables")
-    return d.rstrip("/")
+    """The shared folder the cluster names for checkpoints (``spark.checkpoint.dir``).
+
+    The Spark context's checkpoint directory is pointed at it when it is not
+    set yet.  Only a ``local`` master, where every task runs on this machine,
+    falls back to a fresh temporary folder; a cluster without the setting is
+    an error, because a machine-local folder would not survive a lost executor.
+    """
+    sc = spark.sparkContext
+    opt = sc._jsc.sc().getCheckpointDir()
+    current = opt.get() if opt.isDefined() else None
+    configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
+    if current:
+        return current.rstrip("/")
+    if configured:
+        sc.setCheckpointDir(configured)
+    elif sc.master.startswith("local"):
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="mediaflow-checkpoints-"))
+    else:
+        raise RuntimeError("set spark.checkpoint.dir to shared storage before running jobs that write tables")
+    opt = sc._jsc.sc().getCheckpointDir()
+    return opt.get().rstrip("/")
 
 
 def new_store_root(spark: SparkSession, label: str = "store") -> str:

@@ -60,6 +60,13 @@ HAS_ASR_TEXT = MV + "hasASRText"
 HAS_ASR_ENGINE = MV + "hasASREngine"
 HAS_CHANNEL = MV + "hasChannelId"
 
+# Programme details that speech messages may carry for their programme.
+HAS_PROG_DETAIL = MV + "hasProgDetail"
+HAS_PD_TITLE = MV + "hasPDTitle"
+HAS_PD_SOURCE = MV + "hasPDSource"
+HAS_PD_START_TIME = MV + "hasPDStartTime"
+HAS_PD_IMAGE_URL = MV + "hasPDImageUrl"
+
 # Feed topics.
 TOPIC_NEWS = "newsfeed"
 TOPIC_SOCIAL = "social"
