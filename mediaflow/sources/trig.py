@@ -29,7 +29,9 @@ class TrigError(ValueError):
 
 
 # Character classes of the Turtle/TriG grammar, slightly simplified: word
-# characters stand for PN_CHARS_U plus digits.
+# characters stand for PN_CHARS_U plus digits.  String and white-space loops
+# are possessive, so a literal cut off by a truncated payload fails in linear
+# time instead of backtracking over every way to split its text.
 _PLX = r"(?:%[0-9A-Fa-f]{2}|\\[_~.\-!$&'()*+,;=/?#@%])"
 _PN_PREFIX = r"(?:[^\W\d_](?:[\w\-\u00B7.]*[\w\-\u00B7])?)?"
 _PN_LOCAL = (
@@ -38,12 +40,12 @@ _PN_LOCAL = (
 
 _TOKEN = re.compile(
     r"""
-    (?P<ws>(?:[ \t\r\n]+|\#[^\r\n]*)+)
+    (?P<ws>(?:[ \t\r\n]++|\#[^\r\n]*+)++)
   | (?P<iri><[^<>"{}|^`\\\x00-\x20]*>)
-  | (?P<s3d>\"\"\"(?:[^"\\]+|\\.|"(?!""))*\"\"\")
-  | (?P<s3s>'''(?:[^'\\]+|\\.|'(?!''))*''')
-  | (?P<s1d>"(?:[^"\\\n\r]+|\\.)*")
-  | (?P<s1s>'(?:[^'\\\n\r]+|\\.)*')
+  | (?P<s3d>\"\"\"(?:[^"\\]++|\\.|"(?!""))*+\"\"\")
+  | (?P<s3s>'''(?:[^'\\]++|\\.|'(?!''))*+''')
+  | (?P<s1d>"(?:[^"\\\n\r]++|\\.)*+")
+  | (?P<s1s>'(?:[^'\\\n\r]++|\\.)*+')
   | (?P<at>@[a-zA-Z]+(?:-[a-zA-Z0-9]+)*)
   | (?P<dt>\^\^)
   | (?P<num>[+-]?(?:\d+\.\d*[eE][+-]?\d+|\.\d+[eE][+-]?\d+|\d+[eE][+-]?\d+|\d*\.\d+|\d+))
