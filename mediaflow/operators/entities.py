@@ -140,7 +140,7 @@ def wanted_triples(triples: DataFrame, wanted: DataFrame) -> DataFrame:
     equalities in one join would plan a nested loop.
     """
     w = wanted.select(F.col(wanted.columns[0]).alias("w")).where(F.col("w").isNotNull()).distinct()
-    main = triples.where(is_main_entity("subject")).withColumn("entity_url", canonical_iri("subject"))
+    main = with_canonical_subject(triples.where(is_main_entity("subject")))
     raw_hit = w.select(F.col("w").alias("subject"), F.lit(True).alias("_raw"))
     can_hit = w.select(F.col("w").alias("entity_url"), F.lit(True).alias("_can"))
     no_wanted = w.select(F.count(F.lit(1))).scalar() == 0
@@ -236,10 +236,20 @@ def entity_load_summary(wt: DataFrame, files: DataFrame, wanted: DataFrame, lang
 
 
 def matched_wanted(wt: DataFrame, w: DataFrame) -> DataFrame:
-    """Distinct (file, wanted IRI) pairs matched by a kept triple's raw or canonical subject."""
-    raw = wt.select("file", F.col("subject").alias("w"))
-    can = wt.select("file", F.col("entity_url").alias("w"))
-    return raw.unionByName(can).distinct().join(w, "w", "left_semi").select("file", F.col("w").alias("entity_url"))
+    """Distinct (file, wanted IRI) pairs matched by a kept triple's raw or canonical subject.
+
+    Both spellings come out of one pass (``explode`` of a two-element array),
+    so the triples are read once.
+    """
+    forms = wt.select("file", F.explode(F.array_distinct(F.array("subject", "entity_url"))).alias("w")).distinct()
+    return forms.join(w, "w", "left_semi").select("file", F.col("w").alias("entity_url"))
+
+
+def with_canonical_subject(triples: DataFrame) -> DataFrame:
+    """Triples with ``entity_url``, the canonical spelling of the subject (computed once)."""
+    if "entity_url" in triples.columns:
+        return triples
+    return triples.withColumn("entity_url", canonical_iri("subject"))
 
 
 def missing_entities(triples: DataFrame, files: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -250,8 +260,7 @@ def missing_entities(triples: DataFrame, files: DataFrame, wanted: DataFrame) ->
     anti-join.
     """
     w = wanted.select(F.col(wanted.columns[0]).alias("w")).where(F.col("w").isNotNull()).distinct()
-    main = triples.where(is_main_entity("subject")).select(
-        "file", "subject", canonical_iri("subject").alias("entity_url"))
+    main = with_canonical_subject(triples.where(is_main_entity("subject"))).select("file", "subject", "entity_url")
     matched = matched_wanted(main, w)
     file_list = files.select("file").distinct().agg(F.collect_list("file")).scalar()
     pairs = w.select(F.explode(file_list).alias("file"), F.col("w").alias("entity_url"))

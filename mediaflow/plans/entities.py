@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from mediaflow.operators import entities as ent
 from mediaflow.plans import tables
-from mediaflow.sources.store import Store, new_store_root
+from mediaflow.sources.store import Store, checkpoint_root, new_store_root
 
 WANTED_TRIPLE_COLUMNS = ["file", "line_no", "entity_url", "predicate", "object", "lang"]
 ENTITY_COLUMNS = ["url", "lang", "label", "types", "depictions"]
@@ -149,6 +149,7 @@ def load_entities(
     requested file that is not among the dump files counts as failed and the
     others still load.  Returns one row of load counts.
     """
+    checkpoint_root(spark)
     lines = tables.kb_lines(spark, tables_dir)
     present = lines.select("file").distinct()
     if files is not None:
@@ -160,7 +161,8 @@ def load_entities(
         failed = 0
         loaded = present.count()
     wanted_df = _wanted(spark, tables_dir, wanted)
-    triples = ent.scan_triples(lines)
+    # Parsed once and checkpointed: the fold, the summary and the missing lists all read it.
+    triples = ent.with_canonical_subject(ent.scan_triples(lines)).checkpoint(eager=True)
     wt = ent.wanted_triples(triples, wanted_df)
     if not store.exists("entities"):
         store.write("entities", tables.entity_store(spark, tables_dir).dropDuplicates(["url", "lang"]).select(
