@@ -390,9 +390,8 @@ def parse_trig(text: str) -> list[tuple]:
 
 def parse_ntriples_line(line: str) -> tuple | None:
     """Parse one N-Triples statement; return (s, p, o, kind, datatype, lang) or None."""
-    p = _Parser(line)
     try:
-        toks = p.toks
+        toks = tokenize(line)
         if not toks or toks[-1] != ("punct", "."):
             return None
         kind, val = toks[0]
