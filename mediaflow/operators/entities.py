@@ -95,7 +95,7 @@ def _terms(df: DataFrame) -> DataFrame:
 def scan_triples(kb_lines: DataFrame) -> DataFrame:
     """Triples of every line that is one N-Triples statement, with (file_rank, line_no)."""
     ranks = file_ranks(kb_lines)
-    lines = _classify(kb_lines).where(F.col("line_kind") == "triple").join(F.broadcast(ranks), "file")
+    lines = _classify(kb_lines).where(F.col("line_kind") == "triple").join(ranks, "file")
     plain = lines.where(~F.col("line").contains("\\"))
     escaped = lines.where(F.col("line").contains("\\"))
     out = _terms(plain)

@@ -99,6 +99,11 @@ def batch_text_search(postings: DataFrame, requests: DataFrame) -> DataFrame:
         F.sum("weight").cast("bigint").alias("score")).where(F.col("score") > 0)
     w = Window.partitionBy("request_id").orderBy(F.col("score").desc(), F.col("source").asc(), F.col("url").asc())
     ranked = scores.withColumn("rank", F.row_number().over(w).cast("int"))
+    # A literal bound (the largest k asked for) lets Spark keep only the top rows of each request on the
+    # map side (WindowGroupLimit) before the shuffle, so a request matching most records never sends
+    # all of them to one task; the per-request k is applied after.
+    k_max = requests.agg(F.max("k")).first()[0] or 0
+    ranked = ranked.where(F.col("rank") <= F.lit(int(k_max)))
     return ranked.where(F.col("rank") <= F.col("k")).select("request_id", "rank", "source", "url", "score")
 
 

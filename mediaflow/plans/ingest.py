@@ -231,14 +231,17 @@ def ingest_batch(
 
     recs = _records(all_quads, record_types)
     recs.update({name: fn(all_quads) for name, fn in extra_records.items()})
-    anns = _annotations(all_quads, recs) if any(FEEDS[t].annotated for t in record_types) else None
+    # Each record type is extracted once per batch and kept: tables, annotations and counters all read it.
+    typed = {t: rows.withColumnRenamed("msg_id", "msg_key").join(status, "msg_key").persist()
+             for t, rows in recs.items()}
+    cached: list[DataFrame] = list(typed.values())
+    by_msg = {t: df.withColumnRenamed("msg_key", "msg_id") for t, df in typed.items()}
+    anns = _annotations(all_quads, by_msg) if any(FEEDS[t].annotated for t in record_types) else None
 
     read_parts = []
-    cached: list[DataFrame] = []
+    rejected_parts = []
     out_tables: dict[str, DataFrame] = {}
-    for t, rows in recs.items():
-        with_status = rows.withColumnRenamed("msg_id", "msg_key").join(status, "msg_key").persist()
-        cached.append(with_status)
+    for t, with_status in typed.items():
         read_parts.append(with_status.select(F.lit(t).alias("record_type"), "topic", "copies",
                                              F.col("url").alias("k1"), F.lit(None).cast("string").alias("k2")))
         latest = with_status.where(F.col("is_latest"))
@@ -259,8 +262,8 @@ def ingest_batch(
         else:
             merged = latest_by_key(incoming, ["url"])
         out_tables[table] = store.write(table, merged, sort_by=["url"])
-        store.append("rejected_rows", rejected.select(F.lit(table).alias("table_name"), F.to_json(
-            F.struct(*[c for c in rejected.columns])).alias("row"), F.lit(batch_id).cast("bigint").alias("batch_id")))
+        rejected_parts.append(rejected.select(F.lit(table).alias("table_name"), F.to_json(
+            F.struct(*rejected.columns)).alias("row")))
 
     if anns is not None:
         with_status = anns.withColumnRenamed("msg_id", "msg_key").join(status, "msg_key").persist()
@@ -277,8 +280,13 @@ def ingest_batch(
         else:
             merged = latest_by_key(incoming, MENTION_KEY, tiebreak)
         out_tables[MENTIONS_TABLE] = store.write(MENTIONS_TABLE, merged, sort_by=MENTION_KEY)
-        store.append("rejected_rows", rejected.select(F.lit(MENTIONS_TABLE).alias("table_name"), F.to_json(
-            F.struct(*rejected.columns)).alias("row"), F.lit(batch_id).cast("bigint").alias("batch_id")))
+        rejected_parts.append(rejected.select(F.lit(MENTIONS_TABLE).alias("table_name"), F.to_json(
+            F.struct(*rejected.columns)).alias("row")))
+
+    rejected_rows = rejected_parts[0]
+    for p in rejected_parts[1:]:
+        rejected_rows = rejected_rows.unionByName(p)
+    store.append("rejected_rows", rejected_rows.withColumn("batch_id", F.lit(batch_id).cast("bigint")))
 
     read = read_parts[0]
     for p in read_parts[1:]:
@@ -292,7 +300,7 @@ def ingest_batch(
         "msg_id", "topic", "reason", "error", "received_at")
     store.append("rejected_messages", rejects.withColumn("batch_id", F.lit(batch_id).cast("bigint")))
 
-    counters = feed_counters(batch, dec, per_topic, {t: r for t, r in recs.items() if t in FEEDS})
+    counters = feed_counters(batch, dec, per_topic, {t: r for t, r in by_msg.items() if t in FEEDS})
     metric_rows = counters.select(
         F.col("topic").alias("meter_id"), F.lit(batch_id).cast("bigint").alias("batch_id"), "counters",
         F.lit(meter_start.isoformat()).cast("timestamp").alias("meter_start"))
