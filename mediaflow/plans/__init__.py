@@ -7,7 +7,7 @@ import os
 _SQL_DIR = os.path.join(os.path.dirname(os.path.abspath(__file__)), "sql")
 
 
-def reference_sql() -> dict[str, str]:
+def expected_sql() -> dict[str, str]:
     """DuckDB SQL that states what some store-side jobs return, keyed by job name.
 
     The SQL reads the input tables registered as views under their names and

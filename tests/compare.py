@@ -1,4 +1,4 @@
-"""Order-free comparison of a Spark result with DuckDB reference SQL over the same tables."""
+"""Order-free comparison of a Spark result with DuckDB SQL of the expected result over the same tables."""
 
 from __future__ import annotations
 

@@ -47,6 +47,7 @@ def test_literals_numbers_and_long_strings():
     assert ("e", "a\tbé") in q
 
 
+# Broken payloads made up for the test: a cut-off long literal, a cut-off graph, an unknown prefix, binary junk.
 @pytest.mark.parametrize("doc", [
     "@prefix ex: <http://ex.example/> .\nex:g { ex:s ex:p \"\"\"never closed " + "word " * 4000,
     "@prefix ex: <http://ex.example/> .\nex:g { ex:s ex:p ex:o ",
