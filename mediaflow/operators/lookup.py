@@ -119,3 +119,30 @@ def shift_time(media: DataFrame, minutes: int, days: int) -> DataFrame:
         shift_days(F.col("created"), days).alias("plus_days"),
         earlier(F.col("created"), F.col("stored_at")).alias("earlier"),
     )
+
+
+def utc_day(ts: Column) -> Column:
+    """The UTC calendar day of an instant, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int"))
+
+
+def entity_mention_trend(mentions: DataFrame) -> DataFrame:
+    """Per entity and UTC day of mention: mentions (repeats counted) and distinct annotated resources.
+
+    Both counts combine map-side before the shuffle, so an entity that holds a
+    large share of all mentions never sends its raw rows to one task.
+    """
+    rows = mentions.where(F.col("entity_url").isNotNull() & F.col("mention_date").isNotNull())
+    return rows.groupBy("entity_url", utc_day(F.col("mention_date")).alias("day")).agg(
+        F.count(F.lit(1)).cast("bigint").alias("mentions"),
+        F.count_distinct("resource_url").cast("bigint").alias("resources"),
+    )
+
+
+def source_activity(media: DataFrame) -> DataFrame:
+    """Per news outlet and UTC day of creation: articles and their distinct lower-cased languages."""
+    news = media.where((F.col("kind") == "news") & F.col("source").isNotNull() & F.col("created").isNotNull())
+    return news.groupBy("source", utc_day(F.col("created")).alias("day")).agg(
+        F.count(F.lit(1)).cast("bigint").alias("articles"),
+        F.array_sort(F.collect_set(F.lower("lang"))).alias("languages"),
+    )

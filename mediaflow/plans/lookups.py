@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from mediaflow.operators import lookup, search
 from mediaflow.plans import tables
-from mediaflow.sources.store import Store, new_store_root
+from mediaflow.sources.store import new_store_root
 
 DEFAULT_FROM = "2024-02-01 00:00:00"
 DEFAULT_TO = "2024-02-29 23:59:59.999999"
@@ -127,6 +127,11 @@ def batch_text_search_job(spark: SparkSession, tables_dir: str, stop_words: Data
                                     tables.search_requests(spark, tables_dir))
 
 
-def stored_postings(spark: SparkSession, root: str) -> DataFrame:
-    """Postings written earlier by :func:`build_text_index_job` under a store root."""
-    return Store(spark, root).read("postings")
+def entity_mention_trend_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mentions per entity and day, to see which entities rise and fall."""
+    return lookup.entity_mention_trend(tables.mentions(spark, tables_dir))
+
+
+def source_activity_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Articles per news outlet and day, with their languages."""
+    return lookup.source_activity(tables.media(spark, tables_dir))
