@@ -42,8 +42,3 @@ def as_timestamp(col: Column | str) -> Column:
     text = F.concat(date, F.lit("T"), time_norm, zone_norm)
     parsed = text.try_cast("timestamp")
     return F.when(c.rlike(_ISO), F.date_trunc("millisecond", parsed))
-
-
-def epoch_millis(col: Column | str) -> Column:
-    c = F.col(col) if isinstance(col, str) else col
-    return F.unix_millis(c)

@@ -46,8 +46,9 @@ def expire_media_items_job(spark: SparkSession, tables_dir: str, now=None, keep_
     media = tables.media(spark, tables_dir)
     cutoff, _ = _cutoffs(media, now, keep_minutes, DEFAULT_OFFSET)
     kept = ret.expire_media_items(media, cutoff)
+    store = Store(spark, store_root or new_store_root(spark, "retention"))
+    store.append("expire_media_counts", expire_media_counts(media, cutoff, dry_run))
     if not dry_run:
-        store = Store(spark, store_root or new_store_root(spark, "retention"))
         kept = store.write("media", kept)
     return kept.select("url", "kind", "created")
 

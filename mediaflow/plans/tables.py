@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mediaflow.sources.messages import read_feed_files
+
 # Stored media tables per kind of media_store, with the columns each keeps ((source, name) renames).
 MEDIA_KIND_COLUMNS = {
     "news": ["url", "created", "title", "content", "lang", "source", "stored_at"],
@@ -26,7 +28,8 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def feed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "feed_messages")
+    """Consumed messages from the file source (the stream source is ``messages.read_feed_stream``)."""
+    return read_feed_files(spark, f"{tables_dir.rstrip('/')}/feed_messages.parquet")
 
 
 def media(spark: SparkSession, tables_dir: str) -> DataFrame:

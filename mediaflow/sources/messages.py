@@ -142,12 +142,6 @@ def payload_variants(feed: DataFrame, topics: Sequence[str] | None = None) -> Da
     )
 
 
-def delivery_keys(feed: DataFrame, variants: DataFrame) -> DataFrame:
-    """Every delivery with the msg_key of its payload variant (for per-delivery pairing)."""
-    d = deliveries(feed).select("msg_id", "variant", "received_at", "partition", "offset")
-    return d.join(variants.select("msg_id", "variant", "msg_key"), ["msg_id", "variant"])
-
-
 def message_id_of(key: Column | str) -> Column:
     """The msg_id part of a msg_key."""
     c = F.col(key) if isinstance(key, str) else key
