@@ -112,15 +112,21 @@ def _with_order(df: DataFrame) -> DataFrame:
                      F.lit(None).cast("int").alias("_partition"), F.lit(None).cast("bigint").alias("_offset"))
 
 
+def seed_tables(spark: SparkSession, tables_dir: str, record_types: Sequence[str],
+                with_mentions: bool) -> dict[str, DataFrame]:
+    """The existing rows of the given feeds' tables (and the mention table), keyed by table name."""
+    out = {FEEDS[t].table: seed_rows(spark, tables_dir, FEEDS[t]) for t in record_types}
+    if with_mentions:
+        out[MENTIONS_TABLE] = seed_mentions(spark, tables_dir)
+    return out
+
+
 def seed_store(spark: SparkSession, tables_dir: str, store: Store, record_types: Sequence[str],
                with_mentions: bool) -> None:
     """Copy the existing tables of the given feeds (and the mention table) into an empty store."""
-    for t in record_types:
-        feed = FEEDS[t]
-        if not store.exists(feed.table):
-            store.write(feed.table, seed_rows(spark, tables_dir, feed), sort_by=["url"])
-    if with_mentions and not store.exists(MENTIONS_TABLE):
-        store.write(MENTIONS_TABLE, seed_mentions(spark, tables_dir), sort_by=MENTION_KEY)
+    for table, rows in seed_tables(spark, tables_dir, record_types, with_mentions).items():
+        if not store.exists(table):
+            store.write(table, rows, sort_by=MENTION_KEY if table == MENTIONS_TABLE else ["url"])
 
 
 # ---------------------------------------------------------------------------
@@ -209,6 +215,7 @@ def ingest_batch(
     now=None,
     batch_id: int = 0,
     extra_records: dict[str, Callable[[DataFrame], DataFrame]] | None = None,
+    seeds: dict[str, DataFrame] | None = None,
 ) -> BatchResult:
     """Load one batch of delivered messages into the store's tables.
 
@@ -216,7 +223,11 @@ def ingest_batch(
     ``extra_records`` maps a table name to a user function from decoded quads
     (keyed by ``msg_id``, with ``topic``) to rows with a ``url`` column; those
     rows are upserted like the built-in feeds and counted under that name.
+    ``seeds`` gives the existing rows of tables the store does not hold yet
+    (see :func:`seed_tables`), so a first load reads them straight from their
+    source instead of copying them into the store first.
     """
+    seeds = dict(seeds or {})
     spark = feed_df.sparkSession
     record_types = list(record_types)
     extra_records = dict(extra_records or {})
@@ -259,6 +270,8 @@ def ingest_batch(
         incoming, rejected = _split_null_keys(incoming, ["url"])
         if store.exists(table):
             merged = upsert_by_order(store.read(table), incoming, ["url"], tiebreak=[])
+        elif table in seeds:
+            merged = upsert_by_order(seeds[table], incoming, ["url"], tiebreak=[])
         else:
             merged = latest_by_key(incoming, ["url"])
         out_tables[table] = store.write(table, merged, sort_by=["url"])
@@ -277,6 +290,8 @@ def ingest_batch(
         tiebreak = ["mention_date", "confidence", "label"]
         if store.exists(MENTIONS_TABLE):
             merged = upsert_by_order(store.read(MENTIONS_TABLE), incoming, MENTION_KEY, tiebreak)
+        elif MENTIONS_TABLE in seeds:
+            merged = upsert_by_order(seeds[MENTIONS_TABLE], incoming, MENTION_KEY, tiebreak)
         else:
             merged = latest_by_key(incoming, MENTION_KEY, tiebreak)
         out_tables[MENTIONS_TABLE] = store.write(MENTIONS_TABLE, merged, sort_by=MENTION_KEY)
@@ -383,8 +398,8 @@ def ingest_feed_job(spark: SparkSession, tables_dir: str, record_type: str, now=
                     store_root: str | None = None) -> DataFrame:
     """Load one feed's messages into a store seeded with that feed's stored table; return the table."""
     store = Store(spark, store_root or new_store_root(spark, f"ingest-{record_type}"))
-    seed_store(spark, tables_dir, store, [record_type], with_mentions=False)
-    res = ingest_batch(tables.feed(spark, tables_dir), store, [record_type], now)
+    seeds = seed_tables(spark, tables_dir, [record_type], with_mentions=False)
+    res = ingest_batch(tables.feed(spark, tables_dir), store, [record_type], now, seeds=seeds)
     return _table_view(res.tables[FEEDS[record_type].table], FEEDS[record_type])
 
 
@@ -420,9 +435,9 @@ def ingest_ocr_job(spark: SparkSession, tables_dir: str, now=None, store_root: s
 
 
 def ingest_all(spark: SparkSession, tables_dir: str, store: Store, now=None) -> BatchResult:
-    """Seed the store from the tables and load all six feeds in one batch."""
-    seed_store(spark, tables_dir, store, list(FEEDS), with_mentions=True)
-    return ingest_batch(tables.feed(spark, tables_dir), store, list(FEEDS), now)
+    """Load all six feeds in one batch into the store, on top of the existing tables."""
+    seeds = seed_tables(spark, tables_dir, list(FEEDS), with_mentions=True)
+    return ingest_batch(tables.feed(spark, tables_dir), store, list(FEEDS), now, seeds=seeds)
 
 
 def _all_types(spark: SparkSession) -> DataFrame:
