@@ -6,16 +6,17 @@ call it once; the streaming job calls it from ``foreachBatch``.
 
 * Every distinct payload of a message is decoded once and checkpointed; its
   records count once per delivery that carried it (``copies``).
-* Storage uses the latest payload of each message.  A key (url, or
-  (resource_url, entity_url) for annotations) keeps the row of the delivery
-  with the greatest (received_at, partition, offset).  Stored tables keep those
-  three values in ``_received_at``, ``_partition`` and ``_offset`` so that a
-  later batch carrying an older delivery does not win, which makes the result
-  independent of batch boundaries and order.  Rows seeded from an existing
-  table carry nulls there and lose to any delivered row.
-* Upserts touch only competing keys: untouched stored rows pass through a
-  left anti-join unchanged; competing rows are reduced per key with
-  ``max_by`` (partial aggregation, no sort).
+* Storage uses the latest payload of each message, as a ledger of
+  (received_at, variant) per msg_id records.  Each table keeps a log of the
+  records of every message's latest payload; when a batch brings a newer
+  payload for a message, only the keys of its old and new records are
+  recomputed: the record of the delivery with the greatest
+  (received_at, partition, offset), or the existing row it replaced when no
+  message carries the key any more.  A table is therefore a function of the set
+  of latest payloads, so batch boundaries and their order do not change it, and
+  an older re-delivery that arrives late changes nothing.
+* Untouched stored rows pass through a left anti-join unchanged; competing
+  records reduce per key with ``max_by`` (partial aggregation, no sort).
 """
 
 from __future__ import annotations
@@ -107,9 +108,10 @@ def seed_mentions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _with_order(df: DataFrame) -> DataFrame:
-    """Rows from an existing table: no delivery order, so any delivered row replaces them."""
+    """Rows from an existing table: no delivery order and no message, so any delivered row replaces them."""
     return df.select("*", F.lit(None).cast("timestamp").alias("_received_at"),
-                     F.lit(None).cast("int").alias("_partition"), F.lit(None).cast("bigint").alias("_offset"))
+                     F.lit(None).cast("int").alias("_partition"), F.lit(None).cast("bigint").alias("_offset"),
+                     F.lit(None).cast("string").alias("_msg_id"))
 
 
 def seed_tables(spark: SparkSession, tables_dir: str, record_types: Sequence[str],
@@ -126,7 +128,9 @@ def seed_store(spark: SparkSession, tables_dir: str, store: Store, record_types:
     """Copy the existing tables of the given feeds (and the mention table) into an empty store."""
     for table, rows in seed_tables(spark, tables_dir, record_types, with_mentions).items():
         if not store.exists(table):
-            store.write(table, rows, sort_by=MENTION_KEY if table == MENTIONS_TABLE else ["url"])
+            key = MENTION_KEY if table == MENTIONS_TABLE else ["url"]
+            store.write(_seed_name(table), rows, sort_by=key)
+            store.write(table, store.read(_seed_name(table)), sort_by=key)
 
 
 # ---------------------------------------------------------------------------
@@ -163,13 +167,81 @@ def upsert_by_order(stored: DataFrame, incoming: DataFrame, key: Sequence[str],
     return untouched.unionByName(latest_by_key(competing, key, tiebreak))
 
 
+def _seed_name(table: str) -> str:
+    return f"{table}__seed"
+
+
+def _by_message_name(table: str) -> str:
+    return f"{table}__by_message"
+
+
+def replaced_messages(store: Store, status: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(replaced, ledger): messages whose latest payload this batch changes, and the updated ledger.
+
+    The ledger holds, per msg_id, the (received_at, variant) of the latest
+    payload seen so far.  A message is replaced when the batch brings a later
+    one, so an older re-delivery arriving after a newer one changes nothing.
+    """
+    latest = status.where(F.col("is_latest")).select(
+        F.col("msg_key").alias("msg_id"), F.col("_received_at").alias("received_at"), "variant")
+    if not store.exists("messages"):
+        return latest, latest
+    ledger = store.read("messages")
+    old = ledger.select("msg_id", F.struct("received_at", "variant").alias("_old"))
+    newer = latest.join(old, "msg_id", "left").where(
+        F.col("_old").isNull() | (F.struct("received_at", "variant") > F.col("_old"))).drop("_old")
+    return newer, ledger.join(newer.select("msg_id"), "msg_id", "left_anti").unionByName(newer)
+
+
+def apply_message_records(store: Store, table: str, key: Sequence[str], records: DataFrame, replaced: DataFrame,
+                          seeds: DataFrame | None, tiebreak: Sequence[str] = ()) -> DataFrame:
+    """Bring ``table`` up to date with the latest payload of every replaced message.
+
+    ``<table>__by_message`` keeps the records of each message's latest payload
+    (column ``_msg_id``).  The records of replaced messages are swapped, and
+    only the keys they touch, old or new, are recomputed: the latest record of
+    the key over all messages, or the seed rows when no message carries the key
+    any more.  The table is therefore a function of the set of latest payloads,
+    whatever the batch boundaries.  The message log is written before the
+    table, and rows remember their message, so a batch that stopped halfway
+    can be run again.
+    """
+    rep = replaced.select(F.col("msg_id").alias("_msg_id"))
+    fresh = records.join(rep, "_msg_id", "left_semi")
+    log_name = _by_message_name(table)
+    if store.exists(table):
+        current = store.read(table)
+    elif seeds is not None:
+        current = seeds
+    else:
+        current = fresh.limit(0)
+    old_log = store.read(log_name) if store.exists(log_name) else fresh.limit(0)
+    fresh = fresh.select(*current.columns)
+    log = store.write(log_name, old_log.join(rep, "_msg_id", "left_anti").unionByName(fresh.select(*old_log.columns)),
+                      sort_by=list(key))
+    affected = (
+        old_log.join(rep, "_msg_id", "left_semi").select(*key)
+        .unionByName(current.join(rep, "_msg_id", "left_semi").select(*key))
+        .unionByName(fresh.select(*key))
+        .distinct()
+    )
+    winners = latest_by_key(log.join(affected, list(key), "left_semi").select(*current.columns), key, tiebreak)
+    out = current.join(affected, list(key), "left_anti").unionByName(winners.select(*current.columns))
+    seed_rows_ = seeds if seeds is not None else (store.read(_seed_name(table)) if store.exists(_seed_name(table))
+                                                  else None)
+    if seed_rows_ is not None:
+        back = seed_rows_.join(affected, list(key), "left_semi").join(winners.select(*key), list(key), "left_anti")
+        out = out.unionByName(back.select(*current.columns))
+    return store.write(table, out, sort_by=list(key))
+
+
 # ---------------------------------------------------------------------------
 # One batch
 # ---------------------------------------------------------------------------
 
 def _status_columns(status: DataFrame) -> DataFrame:
     return status.select(
-        F.col("msg_id").alias("msg_key"), "topic", "copies", "is_latest",
+        F.col("msg_id").alias("msg_key"), "topic", "copies", "is_latest", "variant",
         F.col("received_at").alias("_received_at"), F.col("partition").alias("_partition"),
         F.col("offset").alias("_offset"))
 
@@ -252,6 +324,7 @@ def ingest_batch(
     read_parts = []
     rejected_parts = []
     out_tables: dict[str, DataFrame] = {}
+    replaced, ledger = replaced_messages(store, status)
     for t, with_status in typed.items():
         read_parts.append(with_status.select(F.lit(t).alias("record_type"), "topic", "copies",
                                              F.col("url").alias("k1"), F.lit(None).cast("string").alias("k2")))
@@ -259,22 +332,15 @@ def ingest_batch(
         if t in FEEDS:
             feed = FEEDS[t]
             value_cols = [c for c in feed.columns if c != "stored_at"]
-            incoming = latest.select(*value_cols, *ORDER_COLUMNS)
+            incoming = latest.select(*value_cols, *ORDER_COLUMNS, F.col("msg_key").alias("_msg_id"))
             if "stored_at" in feed.columns:
                 incoming = incoming.withColumn("stored_at", now_col)
-            incoming = incoming.withColumn("from_feed", F.lit(True))
             table = feed.table
         else:
-            incoming = latest.drop("msg_key", "topic", "copies", "is_latest").withColumn("from_feed", F.lit(True))
+            incoming = latest.drop("topic", "copies", "is_latest", "variant").withColumnRenamed("msg_key", "_msg_id")
             table = t
-        incoming, rejected = _split_null_keys(incoming, ["url"])
-        if store.exists(table):
-            merged = upsert_by_order(store.read(table), incoming, ["url"], tiebreak=[])
-        elif table in seeds:
-            merged = upsert_by_order(seeds[table], incoming, ["url"], tiebreak=[])
-        else:
-            merged = latest_by_key(incoming, ["url"])
-        out_tables[table] = store.write(table, merged, sort_by=["url"])
+        incoming, rejected = _split_null_keys(incoming.withColumn("from_feed", F.lit(True)), ["url"])
+        out_tables[table] = apply_message_records(store, table, ["url"], incoming, replaced, seeds.get(table))
         rejected_parts.append(rejected.select(F.lit(table).alias("table_name"), F.to_json(
             F.struct(*rejected.columns)).alias("row")))
 
@@ -285,18 +351,14 @@ def ingest_batch(
                                              F.col("resource_url").alias("k1"), F.col("entity_url").alias("k2")))
         incoming = with_status.where(F.col("is_latest")).select(
             "resource_url", "entity_url", "label", "confidence", "mention_date",
-            now_col.alias("insertion_date"), *ORDER_COLUMNS)
+            now_col.alias("insertion_date"), *ORDER_COLUMNS, F.col("msg_key").alias("_msg_id"))
         incoming, rejected = _split_null_keys(incoming, MENTION_KEY)
-        tiebreak = ["mention_date", "confidence", "label"]
-        if store.exists(MENTIONS_TABLE):
-            merged = upsert_by_order(store.read(MENTIONS_TABLE), incoming, MENTION_KEY, tiebreak)
-        elif MENTIONS_TABLE in seeds:
-            merged = upsert_by_order(seeds[MENTIONS_TABLE], incoming, MENTION_KEY, tiebreak)
-        else:
-            merged = latest_by_key(incoming, MENTION_KEY, tiebreak)
-        out_tables[MENTIONS_TABLE] = store.write(MENTIONS_TABLE, merged, sort_by=MENTION_KEY)
+        out_tables[MENTIONS_TABLE] = apply_message_records(
+            store, MENTIONS_TABLE, MENTION_KEY, incoming, replaced, seeds.get(MENTIONS_TABLE),
+            tiebreak=["mention_date", "confidence", "label"])
         rejected_parts.append(rejected.select(F.lit(MENTIONS_TABLE).alias("table_name"), F.to_json(
             F.struct(*rejected.columns)).alias("row")))
+    store.write("messages", ledger, sort_by=["msg_id"])
 
     rejected_rows = rejected_parts[0]
     for p in rejected_parts[1:]:
@@ -492,7 +554,7 @@ def upsert_resources_job(spark: SparkSession, tables_dir: str, now=None, store_r
         F.lit(None).cast("string").alias("source"))
     incoming = news.unionByName(posts).unionByName(progs).withColumnRenamed("msg_id", "msg_key").join(
         status, "msg_key").select("url", "kind", "created", "title", "content", "lang", "source",
-                                  now_col.alias("stored_at"), *ORDER_COLUMNS)
+                                  now_col.alias("stored_at"), *ORDER_COLUMNS, F.col("msg_key").alias("_msg_id"))
     incoming, rejected = _split_null_keys(incoming, ["url"])
     store.append("rejected_rows", rejected.select(F.to_json(F.struct(*rejected.columns)).alias("row")))
     stored = _with_order(tables.media(spark, tables_dir).select(

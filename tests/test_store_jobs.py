@@ -67,7 +67,9 @@ def test_each_url_once_and_latest_delivery_wins(spark, small):
     assert news.where("from_feed").count() > 0
 
 
-def test_stream_equals_batch(spark, small):
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_stream_equals_batch(spark, data_dir, scale):
+    small = os.path.join(data_dir, scale)
     now = "2024-03-05T00:00:00.000000Z"
     batch = _rows(ingest.ingest_all_feeds_job(spark, small, now=now))
     root = _root(spark, "stream")
