@@ -51,3 +51,28 @@ def test_cap_counts_and_caps_hold(spark, small):
     assert all(r.kept_items == min(r.items, 1000) and r.kept_segments == min(r.segments, 200) for r in caps)
     segs = annotate.track_segments(dec.quads).groupBy("msg_id").count().collect()
     assert all(r["count"] <= 200 for r in segs)
+
+
+def _trunc_div(total, n):
+    if n == 0:
+        return 0
+    q = abs(total) // n
+    return q if total >= 0 else -q
+
+
+def test_newsfeed_latency_matches_brute_force(spark, small, feed_rows):
+    delays = []
+    for r in feed_rows:
+        if r["topic"] != "newsfeed":
+            continue
+        mid = f"{r['topic']}:{r['partition']}:{r['offset']}"
+        received = r["received_at"].replace(tzinfo=None)
+        for row in brute.news({mid: (r["topic"], r["value"])}):
+            created = row[2]
+            if created is not None:
+                delays.append((received - created) // brute.dt.timedelta(milliseconds=1))
+    strict = [d for d in delays if d >= 0]
+    got = {r.topic: r for r in feeds.publication_latency_job(spark, small).collect()}["newsfeed"]
+    assert (got.strict_n, got.lenient_n) == (len(strict), len(delays))
+    assert got.strict_mean == _trunc_div(sum(strict), len(strict))
+    assert got.lenient_mean == _trunc_div(sum(delays), len(delays))
