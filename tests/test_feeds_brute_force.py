@@ -9,9 +9,9 @@ from mediaflow.plans import feeds
 from tests import brute
 
 
-@pytest.fixture(scope="module")
-def small(data_dir):
-    return os.path.join(data_dir, "sf0.001")
+@pytest.fixture(scope="module", params=["sf0.001", "odd"])
+def small(request, data_dir):
+    return os.path.join(data_dir, request.param)
 
 
 @pytest.fixture(scope="module")
