@@ -76,3 +76,21 @@ def test_newsfeed_latency_matches_brute_force(spark, small, feed_rows):
     assert (got.strict_n, got.lenient_n) == (len(strict), len(delays))
     assert got.strict_mean == _trunc_div(sum(strict), len(strict))
     assert got.lenient_mean == _trunc_div(sum(delays), len(delays))
+
+
+def test_read_messages_matches_brute_force(spark, small, feed_rows):
+    latest, counts = {}, {}
+    for r in feed_rows:
+        mid = f"{r['topic']}:{r['partition']}:{r['offset']}"
+        counts[mid] = counts.get(mid, 0) + 1
+        if mid not in latest or r["received_at"] > latest[mid]["received_at"]:
+            latest[mid] = r
+
+    def text(b):
+        return None if b is None else bytes(b).decode("utf-8", "replace")
+
+    want = {(m, r["topic"], r["partition"], r["offset"], text(r["key"]), text(r["value"]),
+             len(r["value"]) if r["value"] is not None else 0, counts[m]) for m, r in latest.items()}
+    got = {(r.msg_id, r.topic, r.partition, r.offset, r.key_text, r.payload, r.bytes, r.deliveries)
+           for r in feeds.read_messages_job(spark, small).collect()}
+    assert got == want
