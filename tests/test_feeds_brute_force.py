@@ -94,3 +94,20 @@ def test_read_messages_matches_brute_force(spark, small, feed_rows):
     got = {(r.msg_id, r.topic, r.partition, r.offset, r.key_text, r.payload, r.bytes, r.deliveries)
            for r in feeds.read_messages_job(spark, small).collect()}
     assert got == want
+
+
+def test_rejected_messages_match_brute_force(spark, small, feed_rows):
+    want = set()
+    for mid, (topic, value) in brute.latest_messages(feed_rows).items():
+        if not value:
+            want.add((mid, topic, "empty"))
+            continue
+        try:
+            bytes(value).decode("utf-8")
+        except UnicodeDecodeError:
+            want.add((mid, topic, "encoding"))
+            continue
+        if brute.quads(value) is None:
+            want.add((mid, topic, "syntax"))
+    got = {(r.msg_id, r.topic, r.reason) for r in feeds.rejected_messages_job(spark, small).collect()}
+    assert got == want
