@@ -104,6 +104,21 @@ def news(messages):
     return rows
 
 
+def posts(messages):
+    rows = set()
+    for mid, (topic, value) in messages.items():
+        qs = quads(value) if topic == vocab.TOPIC_SOCIAL else None
+        if qs is None:
+            continue
+        pr = props(qs)
+        for url, types in items(qs).items():
+            if vocab.MICRO_POST in types:
+                f = pr[url]
+                rows.add((mid, url, timestamp(_smallest(f[vocab.CREATED], "literal")),
+                          _smallest(f[vocab.LANGUAGE], "literal"), _smallest(f[vocab.CONTENT], "literal")))
+    return rows
+
+
 def item_annotations(messages):
     rows = set()
     for mid, (topic, value) in messages.items():

@@ -111,3 +111,11 @@ def test_rejected_messages_match_brute_force(spark, small, feed_rows):
             want.add((mid, topic, "syntax"))
     got = {(r.msg_id, r.topic, r.reason) for r in feeds.rejected_messages_job(spark, small).collect()}
     assert got == want
+
+
+def test_extract_microposts_matches_brute_force(spark, small, feed_rows):
+    got = {(r.msg_id, r.url, _naive(r.created), r.lang, r.content)
+           for r in feeds.extract_microposts_job(spark, small).collect()}
+    want = brute.posts(brute.latest_messages(feed_rows))
+    assert len(want) > 0
+    assert got == want
