@@ -119,6 +119,32 @@ def posts(messages):
     return rows
 
 
+def programs(messages):
+    rows = set()
+    for mid, (topic, value) in messages.items():
+        qs = quads(value) if topic == vocab.TOPIC_EPG else None
+        if qs is None:
+            continue
+        pr = props(qs)
+        for url, types in items(qs).items():
+            if vocab.MEDIA_RESOURCE in types:
+                f = pr[url]
+                rows.add((mid, url, timestamp(_smallest(f[vocab.CREATED], "literal")),
+                          _smallest(f[vocab.TITLE], "literal"), _smallest(f[vocab.DESCRIPTION], "literal")))
+    return rows
+
+
+def media_items(messages):
+    rows = set()
+    for mid, (topic, value) in messages.items():
+        qs = quads(value)
+        if qs is None:
+            continue
+        for url, types in items(qs).items():
+            rows.update((mid, url, t) for t in types)
+    return rows
+
+
 def item_annotations(messages):
     rows = set()
     for mid, (topic, value) in messages.items():

@@ -119,3 +119,16 @@ def test_extract_microposts_matches_brute_force(spark, small, feed_rows):
     want = brute.posts(brute.latest_messages(feed_rows))
     assert len(want) > 0
     assert got == want
+
+
+def test_extract_tv_programs_matches_brute_force(spark, small, feed_rows):
+    got = {(r.msg_id, r.url, _naive(r.broadcast_date), r.title, r.description)
+           for r in feeds.extract_tv_programs_job(spark, small).collect()}
+    want = brute.programs(brute.latest_messages(feed_rows))
+    assert len(want) > 0
+    assert got == want
+
+
+def test_media_items_match_brute_force(spark, small, feed_rows):
+    got = {(r.msg_id, r.url, r.type_iri) for r in feeds.media_items_job(spark, small).collect()}
+    assert got == brute.media_items(brute.latest_messages(feed_rows))
