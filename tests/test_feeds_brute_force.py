@@ -132,3 +132,13 @@ def test_extract_tv_programs_matches_brute_force(spark, small, feed_rows):
 def test_media_items_match_brute_force(spark, small, feed_rows):
     got = {(r.msg_id, r.url, r.type_iri) for r in feeds.media_items_job(spark, small).collect()}
     assert got == brute.media_items(brute.latest_messages(feed_rows))
+
+
+def test_mention_dates_match_brute_force(spark, small, feed_rows):
+    msgs = brute.latest_messages(feed_rows)
+    created = {(r[0], r[1]): r[2] for r in brute.news(msgs)}
+    created.update({(r[0], r[1]): r[2] for r in brute.posts(msgs)})
+    want = {(m, res, ent, created.get((m, res))) for m, res, ent, _, _ in brute.item_annotations(msgs)}
+    got = {(r.msg_id, r.resource_url, r.entity_url, _naive(r.mention_date))
+           for r in feeds.mention_dates_job(spark, small).collect()}
+    assert got == want
