@@ -112,9 +112,9 @@ def train_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", te
 
     measured = (keyed_text(docs, id_col, text_col).join(F.broadcast(sample), "id").select("label", "text")
                 .mapInArrow(measure, "label int, statistics array<double>").toArrow())
-    y = np.array(measured["label"].to_pylist(), float)
-    x = np.array(measured["statistics"].to_pylist(), float).reshape(len(y), -1)
-    return BoostedTrees().fit(x, y) if len(y) else BoostedTrees(trees=1).fit(np.zeros((2, 18)), np.array([0.0, 1.0]))
+    if not measured.num_rows:
+        return BoostedTrees(trees=1).fit(np.zeros((2, len(statistics(b"")))), np.array([0.0, 1.0]))
+    return BoostedTrees().fit(np.array(measured["statistics"].to_pylist(), float), np.array(measured["label"].to_pylist(), float))
 
 
 def score_quality(docs: DataFrame, model: BoostedTrees, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
