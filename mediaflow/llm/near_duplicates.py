@@ -193,7 +193,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: float =
         moved = np.flatnonzero(linked != np.arange(len(ids)))
         return pa.table({"a": ids[moved], "b": ids[linked[moved]]})
 
-    links = texts.join(placed, "id").groupBy("component", "first", "second").applyInArrow(compare, "a long, b long")
+    # Members grow with the corpus, so they are never broadcast.
+    links = texts.join(placed.hint("merge"), "id").groupBy("component", "first", "second").applyInArrow(compare, "a long, b long")
     joined = connected_components(links, "near-duplicate-links")
     classes = shown.select("same", "rep").join(joined.withColumnRenamed("node", "rep"), "rep", "left").select(
         "same", F.coalesce("component", "rep").alias("component"))
