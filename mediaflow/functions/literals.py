@@ -11,12 +11,13 @@ _ISO = (
     r"(?:[T ](\d{2}:\d{2}(?::\d{2}(?:\.\d+)?)?)"
     r"(Z|[+-]\d{2}(?::?\d{2})?)?)?$"
 )
+_WHITE_SPACE = " \t\n\r\f\v"
 _NUMBER = r"^[+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?$"
 
 
 def as_double(col: Column | str) -> Column:
     """The text read as a decimal or scientific number after trimming, else null."""
-    c = F.trim(F.col(col) if isinstance(col, str) else col)
+    c = F.btrim(F.col(col) if isinstance(col, str) else col, F.lit(_WHITE_SPACE))
     return F.when(c.rlike(_NUMBER), c.try_cast("double"))
 
 
@@ -27,7 +28,7 @@ def as_timestamp(col: Column | str) -> Column:
     result is truncated to milliseconds.  Anything else gives null.  The zone is
     made explicit before the cast, so the session time zone plays no part.
     """
-    c = F.trim(F.col(col) if isinstance(col, str) else col)
+    c = F.btrim(F.col(col) if isinstance(col, str) else col, F.lit(_WHITE_SPACE))
     date = F.regexp_extract(c, _ISO, 1)
     time = F.regexp_extract(c, _ISO, 2)
     zone = F.regexp_extract(c, _ISO, 3)

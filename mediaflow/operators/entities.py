@@ -20,18 +20,23 @@ from mediaflow.functions.iri import canonical_iri, is_main_entity
 from mediaflow.shipping import ship_package
 from mediaflow.sources.trig import parse_ntriples_line
 
-# N-Triples terms (Java regular expressions).
-_IRI = r"<(?:[^<>\"{}|^`\\\x00-\x20]|\\u[0-9A-Fa-f]{4}|\\U[0-9A-Fa-f]{8})*>"
+# N-Triples terms (Java regular expressions).  Escapes of surrogates and of numbers beyond Unicode are not
+# characters.  The loops are possessive, which Java runs without recursion, so terms may have any length.
+_ESCAPED = (
+    r"\\u(?![dD][89a-fA-F])[0-9A-Fa-f]{4}"
+    r"|\\U(?:0000(?![dD][89a-fA-F])|000[1-9a-fA-F]|0010)[0-9A-Fa-f]{4}"
+)
+_IRI = r"<(?:[^<>\"{}|^`\\\x00-\x20]++|" + _ESCAPED + ")*+>"
 _BNODE = r"_:[\p{L}\p{N}_](?:[\p{L}\p{N}_.\-]*[\p{L}\p{N}_\-])?"
 _LITERAL = (
-    r"\"(?:[^\"\\\n\r]|\\[tbnrf\"'\\]|\\u[0-9A-Fa-f]{4}|\\U[0-9A-Fa-f]{8})*\""
+    r"\"(?:[^\"\\\n\r]++|\\[tbnrf\"'\\]|" + _ESCAPED + r")*+\""
     r"(?:@[a-zA-Z]+(?:-[a-zA-Z0-9]+)*|\^\^" + _IRI + r")?"
 )
 STATEMENT = (
     r"^[ \t]*(" + _IRI + "|" + _BNODE + r")[ \t]*(" + _IRI + r")[ \t]*("
     + _IRI + "|" + _BNODE + "|" + _LITERAL + r")[ \t]*\.[ \t]*(?:#.*)?$"
 )
-_LIT_PARTS = r"^\"(.*)\"(?:@([a-zA-Z]+(?:-[a-zA-Z0-9]+)*)|\^\^<(.*)>)?$"
+_LIT_PARTS = r"(?s)^\"(.*)\"(?:@([a-zA-Z]+(?:-[a-zA-Z0-9]+)*)|\^\^<(.*)>)?$"
 
 TRIPLE_SCHEMA = (
     "file string, file_rank int, line_no bigint, subject string, predicate string, object string, "
@@ -40,11 +45,10 @@ TRIPLE_SCHEMA = (
 
 
 def _classify(kb_lines: DataFrame) -> DataFrame:
-    trimmed = F.trim(F.col("line"))
     return kb_lines.select(
         "file", "line_no", "line",
-        F.when(trimmed == "", F.lit("blank"))
-        .when(F.ltrim(F.col("line")).startswith("#"), F.lit("comment"))
+        F.when(F.col("line").rlike(r"^\s*$"), F.lit("blank"))
+        .when(F.col("line").rlike(r"^\s*#"), F.lit("comment"))
         .when(F.col("line").rlike(STATEMENT), F.lit("triple"))
         .otherwise(F.lit("error")).alias("line_kind"),
     )

@@ -19,6 +19,8 @@ from mediaflow.functions.literals import as_double, as_timestamp
 
 IRI_KIND = "iri"
 LITERAL_KIND = "literal"
+# 9999-12-31T23:59:59.999Z in epoch milliseconds.
+LAST_MS = 253_402_300_799_999
 
 
 def _is_blank(col: Column) -> Column:
@@ -266,7 +268,8 @@ def ocr_segments(
         F.regexp_extract("literal", pattern, 1).cast("double").alias("stream_position"),
         F.regexp_extract("literal", pattern, 2).alias("text"),
     ).distinct()
-    start_ms = ((F.col("stream_position") * F.lit(seconds_per_position) + F.lit(epoch_offset_seconds)) * 1000).cast("bigint")
+    start_ms = ((F.col("stream_position") * F.lit(seconds_per_position) + F.lit(epoch_offset_seconds)) * 1000).try_cast("bigint")
+    segs = segs.where(start_ms.between(0, LAST_MS))  # a longer number is no stream position
     segs = segs.withColumn("start_time", F.timestamp_millis(start_ms))
     segs = segs.withColumn("url", F.concat("track_url", F.lit("/-/"), start_ms.cast("string")))
     return _one_per_url(segs, ["stream_position", "program_url"]).select(

@@ -70,9 +70,10 @@ def scan_triples_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ent.scan_triples(tables.kb_lines(spark, tables_dir))
 
 
-def dump_line_errors_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Dump lines that are not blank, not comments and not a valid statement."""
-    return ent.dump_line_errors(tables.kb_lines(spark, tables_dir))
+def dump_line_errors_job(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:
+    """Write dump lines that are not blank, not comments and not a valid statement to a side table and return it."""
+    store = Store(spark, store_root or new_store_root(spark))
+    return store.write("dump_line_errors", ent.dump_line_errors(tables.kb_lines(spark, tables_dir)))
 
 
 def is_main_entity_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -108,10 +109,11 @@ def entity_depictions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ent.entity_depictions(_wanted_triples(spark, tables_dir))
 
 
-def merge_entities_job(spark: SparkSession, tables_dir: str, lang: str = "en") -> DataFrame:
-    """The stored entity table with this language's dump data merged in."""
+def merge_entities_job(spark: SparkSession, tables_dir: str, lang: str = "en", store_root: str | None = None) -> DataFrame:
+    """Write the stored entity table with this language's dump data merged in, and return it."""
     dump = ent.dump_entities(_wanted_triples(spark, tables_dir), lang)
-    return ent.merge_entities(tables.entity_store(spark, tables_dir), dump, lang)
+    store = Store(spark, store_root or new_store_root(spark))
+    return store.write("entities", ent.merge_entities(tables.entity_store(spark, tables_dir), dump, lang))
 
 
 def entity_load_summary_job(spark: SparkSession, tables_dir: str, lang: str = "en") -> DataFrame:
@@ -122,10 +124,14 @@ def entity_load_summary_job(spark: SparkSession, tables_dir: str, lang: str = "e
     return ent.entity_load_summary(wt, lines, wanted, lang)
 
 
-def missing_entities_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per dump file, the wanted IRIs that none of its main-entity triples matched."""
+def missing_entities_job(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:
+    """Per dump file, the wanted IRIs that none of its main-entity triples matched; one list per file is written."""
     lines = tables.kb_lines(spark, tables_dir)
-    return ent.missing_entities(ent.scan_triples(lines), lines, _wanted(spark, tables_dir, None))
+    root = store_root or new_store_root(spark, "missing-lists")
+    missing = ent.missing_entities(ent.scan_triples(lines), lines, _wanted(spark, tables_dir, None))
+    missing = Store(spark, root).write("missing_entities", missing)
+    write_missing_lists(missing, f"{root}/lists")
+    return missing
 
 
 def write_missing_lists(missing: DataFrame, path: str) -> None:

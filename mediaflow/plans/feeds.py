@@ -20,6 +20,7 @@ from mediaflow.operators import annotate, extract, metrics
 from mediaflow.plans import tables
 from mediaflow.sources import decode
 from mediaflow.sources.messages import payload_variants, read_messages
+from mediaflow.sources.store import Store, new_store_root
 
 # Columns of a payload variant kept on its decoded status row.
 CARRIED = ("partition", "offset", "variant", "copies", "delivered_at", "is_latest")
@@ -69,8 +70,10 @@ def read_messages_job(spark: SparkSession, tables_dir: str, topics: Sequence[str
 
 
 def decode_quads_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The distinct quads of every message's latest payload."""
-    return decoded_feed(spark, tables_dir).quads.select(*decode.QUAD_COLUMNS)
+    """The distinct quads of every message's latest payload; rejects go to their own table."""
+    feed = decoded_feed(spark, tables_dir)
+    Store(spark, new_store_root(spark)).write("rejected_messages", rejected_messages(feed.status))
+    return feed.quads.select(*decode.QUAD_COLUMNS)
 
 
 def rejected_messages(status: DataFrame) -> DataFrame:
@@ -78,8 +81,10 @@ def rejected_messages(status: DataFrame) -> DataFrame:
     return status.where(F.col("reason").isNotNull()).select("msg_id", "topic", "reason", "error", "received_at")
 
 
-def rejected_messages_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return rejected_messages(decoded_feed(spark, tables_dir).status)
+def rejected_messages_job(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:
+    """Write the rejected messages to their own table and return it."""
+    store = Store(spark, store_root or new_store_root(spark))
+    return store.write("rejected_messages", rejected_messages(decoded_feed(spark, tables_dir).status))
 
 
 def typed_literals(quads: DataFrame) -> DataFrame:

@@ -76,7 +76,7 @@ def _decode_batches(batches: Iterator[pa.RecordBatch], carry: tuple[str, ...] =
                 quads = parse_trig(text)
                 error = None
             except (TrigError, RecursionError, ValueError) as exc:
-                quads, error = [], str(exc)[:500]
+                quads, error = [], str(exc)
             graphs = set()
             for q in quads:
                 src.append(i)

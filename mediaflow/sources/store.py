@@ -56,14 +56,15 @@ class Store:
         self._path_cls = jvm.org.apache.hadoop.fs.Path
         self._fs = self._path_cls(self.root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
-    def _versions(self, name: str) -> list[int]:
+    def _versions(self, name: str, finished: bool = True) -> list[int]:
         base = self._path_cls(f"{self.root}/{name}")
         if not self._fs.exists(base):
             return []
         out = []
         for st in self._fs.listStatus(base):
             n = st.getPath().getName()
-            if n.startswith("v=") and self._fs.exists(self._path_cls(f"{st.getPath().toString()}/_SUCCESS")):
+            if n.startswith("v=") and (
+                    not finished or self._fs.exists(self._path_cls(f"{st.getPath().toString()}/_SUCCESS"))):
                 out.append(int(n[2:]))
         return sorted(out)
 
@@ -86,8 +87,8 @@ class Store:
         ``sort_by`` orders rows within files by a lookup key, so Parquet row
         group statistics let key lookups skip most of the table.
         """
-        v = self._versions(name)
-        nxt = (v[-1] + 1) if v else 0
+        taken = self._versions(name, finished=False)  # also by writes that failed midway
+        nxt = (taken[-1] + 1) if taken else 0
         target = f"{self.root}/{name}/v={nxt}"
         out = df.sortWithinPartitions(*sort_by) if sort_by else df
         out.write.mode("errorifexists").parquet(target)

@@ -41,7 +41,7 @@ _PN_LOCAL = (
 _TOKEN = re.compile(
     r"""
     (?P<ws>(?:[ \t\r\n]++|\#[^\r\n]*+)++)
-  | (?P<iri><[^<>"{}|^`\\\x00-\x20]*>)
+  | (?P<iri><(?:[^<>"{}|^`\\\x00-\x20]++|\\u[0-9A-Fa-f]{4}|\\U[0-9A-Fa-f]{8})*+>)
   | (?P<s3d>\"\"\"(?:[^"\\]++|\\.|"(?!""))*+\"\"\")
   | (?P<s3s>'''(?:[^'\\]++|\\.|'(?!''))*+''')
   | (?P<s1d>"(?:[^"\\\n\r]++|\\.)*+")
@@ -66,6 +66,14 @@ _ESCAPE = re.compile(r"\\(u[0-9A-Fa-f]{4}|U[0-9A-Fa-f]{8}|.)", re.DOTALL)
 _LOCAL_ESC = re.compile(r"\\([_~.\-!$&'()*+,;=/?#@%])")
 
 
+def _character(digits: str) -> str:
+    """The character of a numeric escape; surrogates and numbers beyond Unicode are none."""
+    code = int(digits, 16)
+    if 0xD800 <= code <= 0xDFFF or code > 0x10FFFF:
+        raise TrigError(f"no character has the number {digits}")
+    return chr(code)
+
+
 def _unescape_string(s: str) -> str:
     if "\\" not in s:
         return s
@@ -73,7 +81,7 @@ def _unescape_string(s: str) -> str:
     def repl(m: re.Match) -> str:
         e = m.group(1)
         if e[0] in "uU" and len(e) > 1:
-            return chr(int(e[1:], 16))
+            return _character(e[1:])
         if e in _ECHAR:
             return _ECHAR[e]
         raise TrigError(f"bad escape \\{e}")
@@ -88,7 +96,7 @@ def _unescape_iri(s: str) -> str:
     def repl(m: re.Match) -> str:
         e = m.group(1)
         if e[0] in "uU" and len(e) > 1:
-            return chr(int(e[1:], 16))
+            return _character(e[1:])
         raise TrigError("bad escape in IRI")
 
     return _ESCAPE.sub(repl, s)
