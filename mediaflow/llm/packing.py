@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mediaflow.llm.storage import written
-from mediaflow.llm.tokens import WordTokenizer
+from mediaflow.llm.tokens import shared_tokenizer
 from mediaflow.llm.words import keyed_text
 from mediaflow.shipping import ship_package
 
@@ -55,7 +55,7 @@ def token_counts(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", t
     ship_package(docs.sparkSession)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = WordTokenizer(tokenizer_path)
+        tokenizer = shared_tokenizer(tokenizer_path)
         for batch in batches:
             counts = [len(tokenizer.encode(text.as_py())) // 4 for text in batch["text"]]
             yield pa.RecordBatch.from_arrays([batch["id"], pa.array(counts, pa.int64())], ["id", "n_tokens"])

@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mediaflow.llm.storage import new_folder, open_file, open_new, written
-from mediaflow.llm.tokens import WordTokenizer
+from mediaflow.llm.tokens import shared_tokenizer
 from mediaflow.llm.words import keyed_text
 from mediaflow.shipping import ship_package
 
@@ -161,7 +161,7 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, end_id: int | None =
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, writer, n_ids = TaskContext.get().partitionId(), None, 0
-        tokenizer = WordTokenizer(tokenizer_path)
+        tokenizer = shared_tokenizer(tokenizer_path)
         path = f"{folder}/part-{part:06d}-{uuid.uuid4().hex[:8]}.tok"
         for batch in batches:
             writer = writer or (TokenFileWriter(open_new(path)) if batch.num_rows else None)

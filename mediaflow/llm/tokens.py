@@ -3,19 +3,30 @@
 from __future__ import annotations
 
 import os
+from functools import lru_cache
 
 import numpy as np
 
 
+def plain_parts(word: bytes) -> tuple[bytes, ...]:
+    """The word in lower case, and a comma or full stop after its last letter as a part of its own."""
+    if b"<" in word:  # may be a special token, which keeps its case
+        return (word,)
+    if word[-1:] in (b",", b".") and word[-2:-1].isalpha():
+        return word[:-1].lower(), word[-1:]
+    return (word.lower(),)
+
+
 class WordTokenizer:
     """Encodes white-space-separated words on their own and keeps their ids.
 
-    Right for tokenizers that drop white space and never join text across it, such
-    as BPE with word ends; then the result equals encoding the whole text.  Words
-    repeat, so most of a text is look-ups.  At ``max_words`` the memory starts afresh.
+    Right for tokenizers that drop white space, lower-case letters and part words from
+    punctuation; then the result equals encoding the whole text.  Words repeat, so most of a
+    text is look-ups, and a new word may be a known one with a capital or a full stop.
+    At ``max_words`` the memory starts afresh.
     """
 
-    def __init__(self, path: str, max_words: int = 400_000):
+    def __init__(self, path: str, max_words: int = 800_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core
         from tokenizers import Tokenizer
 
@@ -36,5 +47,13 @@ class WordTokenizer:
         if len(self.known) > self.max_words:
             self.known.clear()
         if new := set(words).difference(self.known):
-            self._learn(list(new))
+            parts = {w: plain_parts(w) for w in new}
+            self._learn(list({p for both in parts.values() for p in both}.difference(self.known)))
+            self.known.update((w, b"".join(map(self.known.__getitem__, both))) for w, both in parts.items())
         return b"".join(map(self.known.__getitem__, words))
+
+
+@lru_cache(maxsize=1)
+def shared_tokenizer(path: str) -> WordTokenizer:
+    """One tokenizer per Python worker, so that later tasks know the words of earlier ones."""
+    return WordTokenizer(path)

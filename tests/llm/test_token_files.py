@@ -1,5 +1,4 @@
 import io
-import os
 import zlib
 
 import numpy as np
@@ -7,12 +6,14 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from tokenizers import Tokenizer
 
 from mediaflow.llm.token_files import (ESCAPE, TokenFileWriter, pack, read_token_file, read_token_files, tokenizer_file,
                                        unpack, write_token_files)
 from mediaflow.llm.tokens import WordTokenizer
 
 TOKENIZER = "word_bpe_49k.json"
+WORDS, PLAIN = WordTokenizer(tokenizer_file(TOKENIZER)), Tokenizer.from_file(tokenizer_file(TOKENIZER))
 
 
 @given(st.lists(st.one_of(st.integers(0, 3), st.integers(0, 60_000), st.integers(ESCAPE - 2, 2**32 - 1)), max_size=400))
@@ -44,25 +45,24 @@ def test_file_round_trip_over_blocks():
 
 
 def test_words_encode_like_whole_texts():
-    from tokenizers import Tokenizer
-
-    path = tokenizer_file(TOKENIZER)
     texts = ["It's a Test,\twith\n\nlines 123 and ÉÀ straße", "", "  ", "a\u00a0b\x1cc\u2028d", "<|endoftext|> x", "e\u0301 \u0301x 中文字"]
-    plain, words = Tokenizer.from_file(path), WordTokenizer(path)
     for text in texts:
-        assert np.frombuffer(words.encode(text.encode()), "<u4").tolist() == plain.encode(text, add_special_tokens=False).ids
+        assert np.frombuffer(WORDS.encode(text.encode()), "<u4").tolist() == PLAIN.encode(text, add_special_tokens=False).ids
+
+
+@given(st.text("aBz.,'s<|>é» \n1\u0301İ", max_size=60))
+@settings(max_examples=500, deadline=None)
+def test_any_text_encodes_like_whole(text):
+    assert np.frombuffer(WORDS.encode(text.encode()), "<u4").tolist() == PLAIN.encode(text, add_special_tokens=False).ids
 
 
 @pytest.mark.parametrize("rows", [[], [(5, "one two"), (1, None), (None, "three"), (3, "word " * 50_000), (5, "one two"), (2, "")]])
 def test_files_hold_all_documents_in_order(spark, docs, rows):
-    from tokenizers import Tokenizer
-
-    plain = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER))
     files = write_token_files(docs(rows), tokenizer_file(TOKENIZER), end_id=1)
     found = [tuple(r) for r in read_token_files(files).orderBy("start").collect()]
     expected, start = [], 0
     for doc_id, text in sorted(rows, key=lambda r: (r[0] is not None, r[0] or 0)):
-        ids = np.array([*plain.encode(text or "", add_special_tokens=False).ids, 1], "<u4")
+        ids = np.array([*PLAIN.encode(text or "", add_special_tokens=False).ids, 1], "<u4")
         expected.append((doc_id, start, len(ids), zlib.crc32(ids.tobytes())))
         start += len(ids)
     assert found == expected
