@@ -26,7 +26,7 @@ def connected_components(edges: DataFrame, label: str = "components") -> DataFra
         both = pairs.union(pairs.select("b", "a"))
         lowest = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("low"))
         outward = (both.where("b > a").join(lowest, "a").select(F.col("b").alias("a"), F.col("low").alias("b"))
-                   .where("a != b").distinct())
+                   .where("a != b"))
         lowest = outward.groupBy("a").agg(F.min("b").alias("low"))
         inward = outward.join(lowest, "a")
         pairs = written(inward.where("b != low").select(F.col("b").alias("a"), F.col("low").alias("b"))
