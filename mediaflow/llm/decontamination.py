@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pickle
 import re
+import uuid
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -97,27 +98,23 @@ class ItemAutomaton:
         return hit, found
 
 
-def written_automata(benchmark: DataFrame, window: int, id_col: str, text_col: str, max_words: int) -> list[str]:
-    """Files with automata of at most ``max_words`` words each (or one item), for the items that have words."""
-    files: list[str] = []
+def written_automata(benchmark: DataFrame, window: int, id_col: str, text_col: str, max_bytes: int) -> list[str]:
+    """Files with one automaton for each share of about ``max_bytes`` of item text, built by the tasks that hold the items."""
     folder = new_folder(benchmark.sparkSession, "benchmark-automata")
+    items = benchmark.where(F.col(id_col).isNotNull()).select(
+        F.col(id_col).cast("string").alias("id"), text_bytes(text_col).alias("text"))
+    size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
 
-    def write(items: list) -> None:
-        files.append(f"{folder}/{len(files)}")
-        with open_new(files[-1]) as out:
-            out.write(pickle.dumps(ItemAutomaton(items, window)))
+    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own = [(item_id.as_py(), words) for batch in batches for item_id, text in zip(batch["id"], batch["text"])
+               if (words := plain_words(text.as_py()))]
+        if own:
+            path = f"{folder}/{uuid.uuid4().hex}"
+            with open_new(path) as out:
+                out.write(pickle.dumps(ItemAutomaton(own, window)))
+            yield pa.RecordBatch.from_pydict({"path": [path]})
 
-    items, size = [], 0
-    for item_id, text in benchmark.select(F.col(id_col).cast("string"), text_bytes(text_col)).toLocalIterator():
-        if item_id is not None and (words := plain_words(text)):
-            if size and size + len(words) > max_words:
-                write(items)
-                items, size = [], 0
-            items.append((item_id, words))
-            size += len(words)
-    if items:
-        write(items)
-    return files
+    return [r.path for r in items.repartition(size // max_bytes + 1).mapInArrow(build, "path string").collect()]
 
 
 @lru_cache(maxsize=1)
@@ -140,7 +137,7 @@ def hits(texts: list[bytes], automata: list[str]) -> list[tuple[np.ndarray, set[
 
 
 def benchmark_hits(docs: DataFrame, benchmark: DataFrame, window: int = 10, id_col: str = "doc_id", text_col: str = "text",
-                   item_id_col: str = "item_id", item_text_col: str = "text", max_words: int = 1_000_000) -> DataFrame:
+                   item_id_col: str = "item_id", item_text_col: str = "text", max_bytes: int = 3_000_000) -> DataFrame:
     """How much of each document repeats benchmark items.
 
     A window is ``window`` consecutive words of an item, or the whole of an item with
@@ -148,12 +145,12 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, window: int = 10, id_c
     Null texts have no words; items without an id or words are ignored.  Repeated rows
     and null document ids are scanned like others; other columns are ignored.
 
-    Benchmarks of more than ``max_words`` words make several automata, and tasks hold one
+    Benchmarks of more than ``max_bytes`` of text make several automata, and tasks hold one
     at a time.  Returns ``id``, ``n_words``, ``n_hit`` (words in any window) and
     ``items`` (sorted ids, as strings, of the items with occurring windows).
     """
     ship_package(docs.sparkSession)
-    automata = written_automata(benchmark, window, item_id_col, item_text_col, max_words)
+    automata = written_automata(benchmark, window, item_id_col, item_text_col, max_bytes)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -184,7 +181,7 @@ def without_hits(text: bytes, hit: np.ndarray, min_span: int) -> bytes:
 
 def decontaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10, min_span: int = 10, max_coverage: float = 0.8,
                    text_col: str = "text", item_id_col: str = "item_id", item_text_col: str = "text",
-                   max_words: int = 1_000_000) -> DataFrame:
+                   max_bytes: int = 3_000_000) -> DataFrame:
     """The documents without benchmark passages, with all their columns.
 
     Spans of at least ``min_span`` words that repeat benchmark windows are removed from
@@ -193,7 +190,7 @@ def decontaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10, min_
     ``max_coverage`` of its words.  Rows without hits, null texts included, stay as they are.
     """
     ship_package(docs.sparkSession)
-    automata = written_automata(benchmark, window, item_id_col, item_text_col, max_words)
+    automata = written_automata(benchmark, window, item_id_col, item_text_col, max_bytes)
 
     def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -27,8 +27,8 @@ def test_as_every_window_searched_alone(spark, docs):
     items = [(i, sentence(rng.randrange(12))) for i in range(12)] + [(40, None), (None, "a b c a b"), (41, "É-x"), (42, "a b a b a b a b")]
     rows = [(i, sentence(rng.randrange(60))) for i in range(60)] + [(60, None), (61, ""), (None, "A, b. A b"), (62, "é É x"), (62, "É\nx")]
     benchmark = spark.createDataFrame(items, "item_id long, text string")
-    for limit in (1_000_000, 15):
-        found = benchmark_hits(docs(rows), benchmark, window=6, max_words=limit).collect()
+    for limit in (3_000_000, 40):
+        found = benchmark_hits(docs(rows), benchmark, window=6, max_bytes=limit).collect()
         assert sorted(map(tuple, found), key=repr) == sorted([(i, *brute_force(t, items, 6)) for i, t in rows], key=repr)
     assert {r.n_hit for r in benchmark_hits(docs(rows), benchmark.limit(0)).collect()} == {0}
 
