@@ -144,8 +144,8 @@ def flag_segments(segments: DataFrame, media: DataFrame, cutoff: Column, segment
     )
 
 
-def flag_media(media: DataFrame, cutoff: Column) -> DataFrame:
-    return media.select("*", F.coalesce(F.col("created") <= cutoff, F.lit(False)).alias("by_date"),
+def flag_media(media: DataFrame, cutoff: Column, date_col: str = "created") -> DataFrame:
+    return media.select("*", F.coalesce(F.col(date_col) <= cutoff, F.lit(False)).alias("by_date"),
                         F.lit(False).alias("by_program"))
 
 

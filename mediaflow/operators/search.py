@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mediaflow.functions.ordering import top_k
+from mediaflow.sources.store import Store
 
 TERM_PATTERN = r"[\p{L}\p{N}]+"
 TITLE_WEIGHT = 4
@@ -24,8 +25,6 @@ MEDIA_SOURCES = ("news", "post", "program")
 SEGMENT_SOURCES = ("subtitle", "asr", "ocr")
 # Languages of the feeds and the names of Spark's built-in stop-word lists for them.
 STOP_WORD_LISTS = {"en": "english", "de": "german", "es": "spanish", "fr": "french"}
-# Largest stop-word table that is broadcast to every task.
-MAX_BROADCAST_STOP_WORDS = 1_000_000
 
 
 def terms(col: Column) -> Column:
@@ -56,19 +55,21 @@ def _fields(media: DataFrame, segments: DataFrame) -> DataFrame:
     return titles.unionByName(bodies).unionByName(segs)
 
 
-def _small(df: DataFrame, limit: int) -> DataFrame:
-    """Broadcast a side only when its size is checked to be below ``limit`` rows."""
-    return F.broadcast(df) if df.limit(limit + 1).count() <= limit else df
+def text_postings(media: DataFrame, segments: DataFrame, stop_words: DataFrame | None = None,
+                  only_terms: DataFrame | None = None) -> DataFrame:
+    """(source, url, term, weight): weight = sum of field weight x occurrences, stop words dropped.
 
-
-def text_postings(media: DataFrame, segments: DataFrame, stop_words: DataFrame | None = None) -> DataFrame:
-    """(source, url, term, weight): weight = sum of field weight x occurrences, stop words dropped."""
-    spark = media.sparkSession
-    stop = default_stop_words(spark) if stop_words is None else stop_words.select("lang", "term").distinct()
+    With ``only_terms`` (column ``term``) other terms are dropped before anything is summed.
+    """
+    # Spark's own lists have some thousand words, so they can be broadcast; a given list may be of any size.
+    stop = (F.broadcast(default_stop_words(media.sparkSession)) if stop_words is None
+            else stop_words.select("lang", "term").distinct())
     tokens = _fields(media, segments).select(
         "source", "url", "lang", "weight", F.explode(terms(F.col("text"))).alias("term"))
+    if only_terms is not None:
+        tokens = tokens.join(only_terms, "term", "left_semi")
     counted = tokens.groupBy("source", "url", "lang", "term").agg(F.sum("weight").alias("weight"))
-    kept = counted.join(_small(stop, MAX_BROADCAST_STOP_WORDS), ["lang", "term"], "left_anti")
+    kept = counted.join(stop, ["lang", "term"], "left_anti")
     return kept.groupBy("source", "url", "term").agg(F.sum("weight").cast("bigint").alias("weight"))
 
 
@@ -88,6 +89,11 @@ def text_search(postings: DataFrame, query_text: str, k: int, sources: Sequence[
         "rank", "source", "url", "score")
 
 
+def request_terms(requests: DataFrame) -> DataFrame:
+    """The distinct terms of all search requests."""
+    return requests.select(F.explode(terms(F.col("query_text"))).alias("term")).distinct()
+
+
 def batch_text_search(postings: DataFrame, requests: DataFrame) -> DataFrame:
     """Every request's top k at once: (request_id, rank, source, url, score)."""
     targets = F.when(F.col("target") == "media", F.array(*[F.lit(s) for s in MEDIA_SOURCES])).when(
@@ -116,8 +122,9 @@ def index_summary(postings: DataFrame) -> DataFrame:
     )
 
 
-def write_postings(postings: DataFrame, path: str, partitions: int | None = None) -> None:
-    """Write postings range-partitioned and sorted by term, so a term lookup reads few row groups."""
-    n = partitions or postings.sparkSession.conf.get("spark.sql.shuffle.partitions")
-    postings.repartitionByRange(int(n), "term").sortWithinPartitions("term", "source", "url").write.mode(
-        "overwrite").parquet(path)
+def write_postings(postings: DataFrame, store: Store) -> DataFrame:
+    """Store the postings in the order of their terms, so that a term is found in few row groups.
+
+    The ranges run over the whole key, so the rows of a frequent term fill several files.
+    """
+    return store.write("postings", postings.repartitionByRange("term", "source", "url"), sort_by=["term", "source", "url"])

@@ -31,6 +31,11 @@ def _wanted(spark: SparkSession, tables_dir: str, wanted: DataFrame | Sequence[s
     return spark.createDataFrame([(w,) for w in dict.fromkeys(wanted)], "entity_url string")
 
 
+def _current_mentions(spark: SparkSession, tables_dir: str, store: Store) -> DataFrame:
+    """The annotations that ingestion keeps in the store; the input table if it has none."""
+    return store.read("mentions") if store.exists("mentions") else tables.mentions(spark, tables_dir)
+
+
 def annotated_entities_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct entity IRIs of the stored annotations, exactly as stored."""
     return ent.annotated_entities(tables.mentions(spark, tables_dir))
@@ -47,9 +52,8 @@ def canonical_entity_set_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def write_entity_list(entities: DataFrame, path: str) -> None:
-    """Write a one-column IRI set as UTF-8 text, one IRI per line, replacing an earlier list."""
-    entities.select(F.col(entities.columns[0]).alias("value")).where(F.col("value").isNotNull()).write.mode(
-        "overwrite").text(path)
+    """Write a one-column IRI set as UTF-8 text, one IRI per line, to a new folder."""
+    entities.select(F.col(entities.columns[0]).alias("value")).where(F.col("value").isNotNull()).write.text(path)
 
 
 def read_entity_list(spark: SparkSession, path: str) -> DataFrame:
@@ -127,16 +131,16 @@ def entity_load_summary_job(spark: SparkSession, tables_dir: str, lang: str = "e
 def missing_entities_job(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:
     """Per dump file, the wanted IRIs that none of its main-entity triples matched; one list per file is written."""
     lines = tables.kb_lines(spark, tables_dir)
-    root = store_root or new_store_root(spark, "missing-lists")
+    store = Store(spark, store_root or new_store_root(spark, "missing-lists"))
     missing = ent.missing_entities(ent.scan_triples(lines), lines, _wanted(spark, tables_dir, None))
-    missing = Store(spark, root).write("missing_entities", missing)
-    write_missing_lists(missing, f"{root}/lists")
+    missing = store.write("missing_entities", missing)
+    write_missing_lists(missing, store.new_path("missing_lists"))
     return missing
 
 
 def write_missing_lists(missing: DataFrame, path: str) -> None:
-    """One UTF-8 list per dump file (folder ``file=<name>``), replacing the previous lists."""
-    missing.select("file", F.col("entity_url").alias("value")).write.mode("overwrite").partitionBy("file").text(path)
+    """One UTF-8 list per dump file (``file=<name>``) in a new folder."""
+    missing.select("file", F.col("entity_url").alias("value")).write.partitionBy("file").text(path)
 
 
 def load_entities(
@@ -166,6 +170,8 @@ def load_entities(
     else:
         failed = 0
         loaded = present.count()
+    if wanted is None:
+        wanted = ent.annotated_entities(_current_mentions(spark, tables_dir, store))
     wanted_df = _wanted(spark, tables_dir, wanted)
     # Parsed once and checkpointed: the fold, the summary and the missing lists all read it.
     triples = ent.with_canonical_subject(ent.scan_triples(lines)).checkpoint(eager=True)
@@ -176,7 +182,7 @@ def load_entities(
     merged = ent.merge_entities(store.read("entities"), ent.dump_entities(wt, lang), lang)
     written = store.write("entities", merged.select(*ENTITY_COLUMNS, "is_new"), sort_by=["lang", "url"])
     store.write(f"entity_load_summary_{lang}", ent.entity_load_summary(wt, lines, wanted_df, lang))
-    write_missing_lists(ent.missing_entities(triples, lines, wanted_df), f"{store.root}/missing_{lang}")
+    write_missing_lists(ent.missing_entities(triples, lines, wanted_df), store.new_path(f"missing_lists_{lang}"))
     store.append("dump_line_errors", ent.dump_line_errors(lines))
     counts = written.agg(
         F.count_if(F.col("is_new") & (F.col("lang") == lang)).alias("new_entities"),
@@ -204,8 +210,8 @@ def refresh_entities_from_annotations_job(
 ) -> DataFrame:
     """Annotated entities → canonical set → saved wanted list → entity load per language, in order."""
     store = Store(spark, store_root or new_store_root(spark, "entities"))
-    canon = ent.canonical_entity_set(ent.annotated_entities(tables.mentions(spark, tables_dir)))
-    list_path = f"{store.root}/wanted_entities"
+    canon = ent.canonical_entity_set(ent.annotated_entities(_current_mentions(spark, tables_dir, store)))
+    list_path = store.new_path("wanted_entities")
     write_entity_list(canon.select("entity_url"), list_path)
     wanted = read_entity_list(spark, list_path)
     n_wanted = wanted.count()

@@ -175,6 +175,11 @@ def _by_message_name(table: str) -> str:
     return f"{table}__by_message"
 
 
+def side_tables(store: Store, table: str) -> list[str]:
+    """The tables from which rows of ``table`` can be restored."""
+    return [name for name in (_by_message_name(table), _seed_name(table)) if store.exists(name)]
+
+
 def replaced_messages(store: Store, status: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(replaced, ledger): messages whose latest payload this batch changes, and the updated ledger.
 
@@ -363,7 +368,7 @@ def ingest_batch(
     rejected_rows = rejected_parts[0]
     for p in rejected_parts[1:]:
         rejected_rows = rejected_rows.unionByName(p)
-    store.append("rejected_rows", rejected_rows.withColumn("batch_id", F.lit(batch_id).cast("bigint")))
+    store.write_batch("rejected_rows", batch_id, rejected_rows.withColumn("batch_id", F.lit(batch_id).cast("bigint")))
 
     read = read_parts[0]
     for p in read_parts[1:]:
@@ -375,7 +380,7 @@ def ingest_batch(
 
     rejects = decode.status_of(dec.decoded).where(F.col("is_latest") & F.col("reason").isNotNull()).select(
         "msg_id", "topic", "reason", "error", "received_at")
-    store.append("rejected_messages", rejects.withColumn("batch_id", F.lit(batch_id).cast("bigint")))
+    store.write_batch("rejected_messages", batch_id, rejects.withColumn("batch_id", F.lit(batch_id).cast("bigint")))
 
     counters = feed_counters(batch, dec, per_topic, {t: r for t, r in by_msg.items() if t in FEEDS})
     metric_rows = counters.select(
@@ -556,7 +561,7 @@ def upsert_resources_job(spark: SparkSession, tables_dir: str, now=None, store_r
         status, "msg_key").select("url", "kind", "created", "title", "content", "lang", "source",
                                   now_col.alias("stored_at"), *ORDER_COLUMNS, F.col("msg_key").alias("_msg_id"))
     incoming, rejected = _split_null_keys(incoming, ["url"])
-    store.append("rejected_rows", rejected.select(F.to_json(F.struct(*rejected.columns)).alias("row")))
+    store.write_batch("rejected_rows", 0, rejected.select(F.to_json(F.struct(*rejected.columns)).alias("row")))
     stored = _with_order(tables.media(spark, tables_dir).select(
         "url", "kind", "created", "title", "content", "lang", "source", "stored_at"))
     merged = upsert_by_order(stored, incoming, ["url"])

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from mediaflow.operators import lookup, search
 from mediaflow.plans import tables
-from mediaflow.sources.store import new_store_root
+from mediaflow.sources.store import Store, new_store_root
 
 DEFAULT_FROM = "2024-02-01 00:00:00"
 DEFAULT_TO = "2024-02-29 23:59:59.999999"
@@ -98,11 +98,18 @@ def text_postings_job(spark: SparkSession, tables_dir: str, stop_words: DataFram
     return search.text_postings(tables.media(spark, tables_dir), tables.segments(spark, tables_dir), stop_words)
 
 
-def build_text_index_job(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
-    """Write the postings range-partitioned by term and report per-source sizes of the written table."""
-    path = path or f"{new_store_root(spark, 'text-index')}/postings"
-    search.write_postings(text_postings_job(spark, tables_dir), path)
-    return search.index_summary(spark.read.parquet(path))
+def build_text_index_job(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:
+    """Store the postings for searches, in place of earlier ones, and report per-source sizes of the stored table."""
+    store = Store(spark, store_root or new_store_root(spark, "text-index"))
+    return search.index_summary(search.write_postings(text_postings_job(spark, tables_dir), store))
+
+
+def _postings_of(spark: SparkSession, tables_dir: str, found: DataFrame, stop_words: DataFrame | None,
+                 store_root: str | None) -> DataFrame:
+    """The postings of the ``found`` terms: from the stored index if a store is named, else from the texts."""
+    if store_root is not None:
+        return Store(spark, store_root).read("postings")
+    return search.text_postings(tables.media(spark, tables_dir), tables.segments(spark, tables_dir), stop_words, found)
 
 
 def _default_query(spark: SparkSession, tables_dir: str) -> tuple[str, int]:
@@ -113,18 +120,24 @@ def _default_query(spark: SparkSession, tables_dir: str) -> tuple[str, int]:
 
 def text_search_job(spark: SparkSession, tables_dir: str, query: str | None = None,
                     sources: Sequence[str] | None = None, k: int | None = None,
-                    stop_words: DataFrame | None = None) -> DataFrame:
-    """Top k records for one query text over the postings of the stored tables."""
+                    stop_words: DataFrame | None = None, store_root: str | None = None) -> DataFrame:
+    """Top k records for one query text.
+
+    ``store_root`` names a store that :func:`build_text_index_job` filled; its index is then read instead of the texts.
+    """
     if query is None:
         query, default_k = _default_query(spark, tables_dir)
         k = default_k if k is None else k
-    return search.text_search(text_postings_job(spark, tables_dir, stop_words), query, k or DEFAULT_K, sources)
+    postings = _postings_of(spark, tables_dir, search.query_terms(spark, query), stop_words, store_root)
+    return search.text_search(postings, query, k or DEFAULT_K, sources)
 
 
-def batch_text_search_job(spark: SparkSession, tables_dir: str, stop_words: DataFrame | None = None) -> DataFrame:
-    """Every stored search request answered in one plan."""
-    return search.batch_text_search(text_postings_job(spark, tables_dir, stop_words),
-                                    tables.search_requests(spark, tables_dir))
+def batch_text_search_job(spark: SparkSession, tables_dir: str, stop_words: DataFrame | None = None,
+                          store_root: str | None = None) -> DataFrame:
+    """Every stored search request answered in one plan; ``store_root`` as in :func:`text_search_job`."""
+    requests = tables.search_requests(spark, tables_dir)
+    return search.batch_text_search(
+        _postings_of(spark, tables_dir, search.request_terms(requests), stop_words, store_root), requests)
 
 
 def entity_mention_trend_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -10,12 +10,14 @@ programmes, news and posts), and appends one audit record.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mediaflow.operators import retention as ret
-from mediaflow.plans import tables
+from mediaflow.plans import ingest, tables
 from mediaflow.sources.store import Store, new_store_root
 
 DEFAULT_KEEP = ret.DEFAULT_KEEP_MINUTES
@@ -149,6 +151,50 @@ def run_retention(store: Store, now=None, keep_minutes: int = DEFAULT_KEEP,
     return report
 
 
+def _ingested(store: Store, source: str) -> DataFrame:
+    """All media or segment rows that ingestion keeps in tables of their own, as one table with their kind."""
+    columns = {"media": ["url", "created", "stored_at"], "segments": ["url", "program_url", "start_time"]}[source]
+    parts = [store.read(f.table).withColumnsRenamed({"broadcast_date": "created"}).select(F.lit(f.stored_kind).alias("kind"), *columns)
+             for f in ingest.FEEDS.values() if f.store_source == source]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def trim_ingested(store: Store, now=None, keep_minutes: int = DEFAULT_KEEP,
+                  segment_offset_minutes: int = DEFAULT_OFFSET) -> DataFrame:
+    """Apply retention to a store that ingestion filled with all feeds, and return the report.
+
+    Expired rows also leave the records that ingestion keeps of each message and of replaced rows, so they
+    come back only if their message is delivered again.  Those are trimmed before the table and
+    children before parents, so a run that dies midway can be repeated.
+    """
+    started = dt.datetime.now(dt.timezone.utc)
+    media, segs, mentions = _ingested(store, "media"), _ingested(store, "segments"), store.read(ingest.MENTIONS_TABLE)
+    cutoff_row = store.write("retention_cutoff", ret.retention_cutoff(
+        media, run_now(media, now), keep_minutes, segment_offset_minutes))
+    cutoff, seg_cutoff = (cutoff_row.select(c).scalar() for c in ("cutoff", "segment_cutoff"))
+    report = store.write("retention_report", ret.retention_report(
+        ret.flag_segments(segs, media, cutoff, seg_cutoff), ret.flag_mentions(mentions, cutoff),
+        ret.flag_media(media, cutoff), dry_run=False))
+
+    def trim(table: str, key: list[str], flagged: Callable[[DataFrame], DataFrame]) -> None:
+        rows = flagged(store.read(table))
+        kept = ret.survivors(rows)
+        gone = rows.where("by_date OR by_program").select(*key).distinct().join(kept.select(*key), key, "left_anti")
+        for side in ingest.side_tables(store, table):
+            store.write(side, ret.survivors(flagged(store.read(side))).join(gone, key, "left_anti"), sort_by=key)
+        store.write(table, kept, sort_by=key)
+
+    feeds = ingest.FEEDS.values()
+    for table in (f.table for f in feeds if f.store_source == "segments"):
+        trim(table, ["url"], lambda rows: ret.flag_segments(rows, media, cutoff, seg_cutoff))
+    trim(ingest.MENTIONS_TABLE, ingest.MENTION_KEY, lambda rows: ret.flag_mentions(rows, cutoff))
+    for table in (f.table for f in feeds if f.store_source == "media"):
+        trim(table, ["url"], lambda rows: ret.flag_media(
+            rows, cutoff, "broadcast_date" if "broadcast_date" in rows.columns else "created"))
+    store.append("prune_audit", ret.audit_record(report, cutoff_row, False, started, dt.datetime.now(dt.timezone.utc)))
+    return report
+
+
 def _report_in_order(report: DataFrame) -> DataFrame:
     order = F.array_position(F.array(*[F.lit(t) for t in ret.TABLE_ORDER]), F.col("table_name"))
     return report.orderBy(order)

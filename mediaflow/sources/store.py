@@ -4,8 +4,9 @@ A table ``name`` under a store root is a set of snapshot directories
 ``<root>/<name>/v=<n>``.  A write always goes to a new snapshot, and the table
 is read from the newest snapshot that finished (Spark's ``_SUCCESS`` marker),
 so a job never overwrites the path it is reading and a run that dies midway
-leaves the previous snapshot in place.  Append-only tables (audit, rejects)
-add files to one directory instead.
+leaves the previous snapshot in place.  Tables of one part per batch (rejects)
+keep snapshots of each part, so a batch that runs again replaces its own rows.
+Append-only tables (audit) add files to one directory instead.
 """
 
 from __future__ import annotations
@@ -81,19 +82,31 @@ class Store:
             raise FileNotFoundError(f"table {name!r} has no complete snapshot under {self.root}")
         return self.spark.read.parquet(p)
 
+    def new_path(self, name: str) -> str:
+        """The folder of the next snapshot of ``name``."""
+        taken = self._versions(name, finished=False)  # also by writes that failed midway
+        return f"{self.root}/{name}/v={taken[-1] + 1 if taken else 0}"
+
     def write(self, name: str, df: DataFrame, sort_by: Sequence[str] | None = None) -> DataFrame:
         """Write a new snapshot of ``name`` and return it read back from storage.
 
         ``sort_by`` orders rows within files by a lookup key, so Parquet row
         group statistics let key lookups skip most of the table.
         """
-        taken = self._versions(name, finished=False)  # also by writes that failed midway
-        nxt = (taken[-1] + 1) if taken else 0
-        target = f"{self.root}/{name}/v={nxt}"
+        target = self.new_path(name)
         out = df.sortWithinPartitions(*sort_by) if sort_by else df
         out.write.mode("errorifexists").parquet(target)
         return self.spark.read.parquet(target)
 
+    def write_batch(self, name: str, batch_id: int, df: DataFrame) -> DataFrame:
+        """Write the rows of one batch; they replace those that an earlier try of the batch wrote."""
+        return self.write(f"{name}/batch={batch_id}", df)
+
+    def read_batches(self, name: str) -> DataFrame:
+        """The rows of all batches."""
+        parts = [st.getPath().getName() for st in self._fs.listStatus(self._path_cls(f"{self.root}/{name}"))]
+        return self.spark.read.parquet(*filter(None, (self.path(f"{name}/{p}") for p in parts)))
+
     def append(self, name: str, df: DataFrame) -> DataFrame:
         """Append rows to an append-only table and return the whole table."""
         target = f"{self.root}/{name}/log"

@@ -61,6 +61,29 @@ def test_ingest_is_idempotent(spark, small):
     assert tables_1 == tables_2
 
 
+def test_expired_rows_return_only_when_delivered_again(spark, small):
+    store, now = Store(spark, _root(spark, "trim")), "2024-03-05T00:00:00Z"
+    ingest.seed_store(spark, small, store, list(ingest.FEEDS), with_mentions=True)
+    feed = spark.read.parquet(f"{small}/feed_messages.parquet")
+    ingest.ingest_batch(feed, store, list(ingest.FEEDS), now)
+    rejects = _rows(store.read_batches("rejected_messages"))
+    before = {t: store.read(t).count() for t in ("news", "programs", "subtitles", "mentions")}
+    report = {r.table_name: r.removed for r in retention.trim_ingested(store, now).collect()}
+    cutoff = store.read("retention_cutoff").first().cutoff
+    expired = lambda: store.read("news").where(F.col("created") <= F.lit(cutoff))
+    assert sum(report.values()) > 0 and expired().count() == 0
+    assert sum(before.values()) > sum(store.read(t).count() for t in before)
+    assert all(r.removed == 0 for r in retention.trim_ingested(store, now).collect())
+
+    again = feed.where("topic = 'newsfeed' AND length(value) > 500").orderBy("received_at", "partition", "offset").limit(3)
+    again = again.withColumn("received_at", F.expr("received_at + interval 90 days"))
+    ingest.ingest_batch(again, store, list(ingest.FEEDS), now, batch_id=0)
+    carried = {r[0] for r in store.read("news").where("_received_at > timestamp'2024-03-20'").select("url").collect()}
+    assert {r.url for r in expired().collect()} <= carried and len(carried) <= 3
+    # The second run of batch 0 took the place of the first one's rejects.
+    assert rejects and store.read_batches("rejected_messages").count() == 0
+
+
 def test_each_url_once_and_latest_delivery_wins(spark, small):
     news = ingest.ingest_news_job(spark, small, now="2024-03-05T00:00:00Z")
     assert news.count() == news.select("url").distinct().count()
