@@ -256,6 +256,12 @@ def with_canonical_subject(triples: DataFrame) -> DataFrame:
     return triples.withColumn("entity_url", canonical_iri("subject"))
 
 
+def absent_entities(wt: DataFrame, wanted: DataFrame) -> DataFrame:
+    """(entity_url): wanted IRIs that no kept triple of any file matches."""
+    w = wanted.select(F.col(wanted.columns[0]).alias("w")).where(F.col("w").isNotNull()).distinct()
+    return w.withColumnRenamed("w", "entity_url").join(matched_wanted(wt, w), "entity_url", "left_anti")
+
+
 def missing_entities(triples: DataFrame, files: DataFrame, wanted: DataFrame) -> DataFrame:
     """(file, entity_url): wanted IRIs that no main-entity triple of the file matches.
 

@@ -58,6 +58,17 @@ def media_candidates(quads: DataFrame, known_types: Sequence[str] = vocab.MEDIA_
     )
 
 
+def numbered_items(quads: DataFrame, known_types: Sequence[str] = vocab.MEDIA_TYPES) -> DataFrame:
+    """Every media item with ``position``, the place of its URL among the item URLs of its message."""
+    w = Window.partitionBy("msg_id").orderBy("url")
+    return media_candidates(quads, known_types).withColumn("position", F.dense_rank().over(w))
+
+
+def within_cap(numbered: DataFrame, cap: int) -> DataFrame:
+    """The first ``cap`` items or segments of each message, without their ``position``."""
+    return numbered.where(F.col("position") <= cap).drop("position")
+
+
 def media_items(
     quads: DataFrame,
     types: Sequence[str] | None = None,
@@ -72,22 +83,21 @@ def media_items(
     types = list(known_types) if types is None else list(types)
     if not types:
         return media_candidates(quads, known_types).limit(0)
-    cand = media_candidates(quads, known_types)
-    w = Window.partitionBy("msg_id").orderBy("url")
-    ranked = cand.withColumn("_rank", F.dense_rank().over(w)).where(F.col("_rank") <= cap)
-    return ranked.where(F.col("type_iri").isin(types)).select("msg_id", "url", "type_iri")
+    return within_cap(numbered_items(quads, known_types), cap).where(F.col("type_iri").isin(types))
 
 
-def _item_fields(quads: DataFrame, items: DataFrame, fields: dict[str, Column]) -> DataFrame:
+def _item_fields(quads: DataFrame, type_iri: str, fields: dict[str, Column]) -> DataFrame:
+    """Every item of a type with its ``position`` and the fields read from its properties."""
+    items = numbered_items(quads).where(F.col("type_iri") == type_iri).drop("type_iri")
     preds = sorted({p for p in _FIELD_PREDICATES})
     props = (
         quads.where(F.col("predicate").isin(preds))
-        .join(items.select("msg_id", F.col("url").alias("subject")).distinct(), ["msg_id", "subject"], "left_semi")
+        .join(items.select("msg_id", F.col("url").alias("subject")), ["msg_id", "subject"], "left_semi")
         .groupBy("msg_id", "subject")
         .agg(*[c.alias(name) for name, c in fields.items()])
         .withColumnRenamed("subject", "url")
     )
-    return items.select("msg_id", "url").distinct().join(props, ["msg_id", "url"], "left")
+    return items.join(props, ["msg_id", "url"], "left")
 
 
 _FIELD_PREDICATES = (
@@ -96,11 +106,10 @@ _FIELD_PREDICATES = (
 )
 
 
-def extract_news(quads: DataFrame, topics: Sequence[str] | None = (vocab.TOPIC_NEWS,)) -> DataFrame:
+def numbered_news(quads: DataFrame, topics: Sequence[str] | None = (vocab.TOPIC_NEWS,)) -> DataFrame:
     """One row per (message, article) with its created date, text fields, source, related and topics."""
     q = on_topics(quads, topics)
-    items = media_items(q, [vocab.NEWS_ARTICLE])
-    rows = _item_fields(q, items, {
+    rows = _item_fields(q, vocab.NEWS_ARTICLE, {
         "created_text": _pick(vocab.CREATED, LITERAL_KIND),
         "title": _pick(vocab.TITLE, LITERAL_KIND),
         "content": _pick(vocab.CONTENT, LITERAL_KIND),
@@ -112,32 +121,46 @@ def extract_news(quads: DataFrame, topics: Sequence[str] | None = (vocab.TOPIC_N
     })
     return rows.select(
         "msg_id", "url", as_timestamp("created_text").alias("created"), "title", "content", "lang",
-        "source", "related", F.coalesce("topics", F.array().cast("array<string>")).alias("topics"),
+        "source", "related", F.coalesce("topics", F.array().cast("array<string>")).alias("topics"), "position",
     )
 
 
-def extract_microposts(quads: DataFrame, topics: Sequence[str] | None = (vocab.TOPIC_SOCIAL,)) -> DataFrame:
+def extract_news(quads: DataFrame, cap: int = vocab.ITEM_CAP) -> DataFrame:
+    """Articles among the first ``cap`` items of each message."""
+    return within_cap(numbered_news(quads), cap)
+
+
+def numbered_microposts(quads: DataFrame, topics: Sequence[str] | None = (vocab.TOPIC_SOCIAL,)) -> DataFrame:
     """One row per (message, post) with created date, language and text."""
     q = on_topics(quads, topics)
-    items = media_items(q, [vocab.MICRO_POST])
-    rows = _item_fields(q, items, {
+    rows = _item_fields(q, vocab.MICRO_POST, {
         "created_text": _pick(vocab.CREATED, LITERAL_KIND),
         "lang": _pick(vocab.LANGUAGE, LITERAL_KIND),
         "content": _pick(vocab.CONTENT, LITERAL_KIND),
     })
-    return rows.select("msg_id", "url", as_timestamp("created_text").alias("created"), "lang", "content")
+    return rows.select("msg_id", "url", as_timestamp("created_text").alias("created"), "lang", "content", "position")
+
+
+def extract_microposts(quads: DataFrame, cap: int = vocab.ITEM_CAP) -> DataFrame:
+    """Posts among the first ``cap`` items of each message."""
+    return within_cap(numbered_microposts(quads), cap)
 
 
-def extract_tv_programs(quads: DataFrame, topics: Sequence[str] | None = (vocab.TOPIC_EPG,)) -> DataFrame:
+def numbered_tv_programs(quads: DataFrame, topics: Sequence[str] | None = (vocab.TOPIC_EPG,)) -> DataFrame:
     """One row per (message, programme-guide entry) with broadcast date, title and description."""
     q = on_topics(quads, topics)
-    items = media_items(q, [vocab.MEDIA_RESOURCE])
-    rows = _item_fields(q, items, {
+    rows = _item_fields(q, vocab.MEDIA_RESOURCE, {
         "created_text": _pick(vocab.CREATED, LITERAL_KIND),
         "title": _pick(vocab.TITLE, LITERAL_KIND),
         "description": _pick(vocab.DESCRIPTION, LITERAL_KIND),
     })
-    return rows.select("msg_id", "url", as_timestamp("created_text").alias("broadcast_date"), "title", "description")
+    return rows.select("msg_id", "url", as_timestamp("created_text").alias("broadcast_date"), "title", "description",
+                       "position")
+
+
+def extract_tv_programs(quads: DataFrame, cap: int = vocab.ITEM_CAP) -> DataFrame:
+    """Programme-guide entries among the first ``cap`` items of each message."""
+    return within_cap(numbered_tv_programs(quads), cap)
 
 
 # ---------------------------------------------------------------------------
@@ -182,10 +205,9 @@ def _one_per_url(segs: DataFrame, extra_order: Sequence[str]) -> DataFrame:
     return segs.withColumn("_r", F.row_number().over(w)).where("_r = 1").drop("_r")
 
 
-def cap_segments(segs: DataFrame, cap: int = vocab.SEGMENT_CAP) -> DataFrame:
-    """Keep each message's first ``cap`` segments by url."""
-    w = Window.partitionBy("msg_id").orderBy("url")
-    return segs.withColumn("_n", F.row_number().over(w)).where(F.col("_n") <= cap).drop("_n")
+def numbered_segments(segs: DataFrame) -> DataFrame:
+    """Segments with ``position``, their place by url among those of their message."""
+    return segs.withColumn("position", F.row_number().over(Window.partitionBy("msg_id").orderBy("url")))
 
 
 def _track_segments(
@@ -278,17 +300,17 @@ def ocr_segments(
 
 def extract_subtitles(quads: DataFrame, cap: int = vocab.SEGMENT_CAP) -> DataFrame:
     """Subtitle segments, at most ``cap`` per message by url."""
-    return cap_segments(subtitle_segments(quads), cap)
+    return within_cap(numbered_segments(subtitle_segments(quads)), cap)
 
 
 def extract_asr(quads: DataFrame, cap: int = vocab.SEGMENT_CAP) -> DataFrame:
     """Recognised-speech segments, at most ``cap`` per message by url."""
-    return cap_segments(asr_segments(quads), cap)
+    return within_cap(numbered_segments(asr_segments(quads)), cap)
 
 
 def extract_ocr(quads: DataFrame, cap: int = vocab.SEGMENT_CAP) -> DataFrame:
     """On-screen text segments, at most ``cap`` per message by url."""
-    return cap_segments(ocr_segments(quads), cap)
+    return within_cap(numbered_segments(ocr_segments(quads)), cap)
 
 
 def programme_details(quads: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ The wanted set comes from the stored annotations; dump lines are parsed into
 triples with their (file_rank, line_no) position, filtered to wanted main
 entities, folded into labels, types and images, and merged into the stored
 entity table.  Every step is a DataFrame plan; the only side outputs are the
-wanted list, per-file missing lists, the summary and the quarantined lines.
+wanted list, missing lists, the summary and the quarantined lines.
 """
 
 from __future__ import annotations
@@ -155,7 +155,7 @@ def load_entities(
 
     Parses the requested files (all by default) as one plan ordered by
     (file_rank, line_no), merges the result into the entity table, and writes
-    the per-file summary, missing lists and broken lines beside it.  A
+    the per-file summary, the wanted IRIs that no file has and the broken lines beside it.  A
     requested file that is not among the dump files counts as failed and the
     others still load.  Returns one row of load counts.
     """
@@ -173,16 +173,15 @@ def load_entities(
     if wanted is None:
         wanted = ent.annotated_entities(_current_mentions(spark, tables_dir, store))
     wanted_df = _wanted(spark, tables_dir, wanted)
-    # Parsed once and checkpointed: the fold, the summary and the missing lists all read it.
-    triples = ent.with_canonical_subject(ent.scan_triples(lines)).checkpoint(eager=True)
-    wt = ent.wanted_triples(triples, wanted_df)
+    # Written once: the folds, the summary and the list of absent IRIs all read it, each only its columns.
+    wt = store.write(f"wanted_triples_{lang}", ent.wanted_triples(ent.scan_triples(lines), wanted_df))
     if not store.exists("entities"):
         store.write("entities", tables.entity_store(spark, tables_dir).dropDuplicates(["url", "lang"]).select(
             *ENTITY_COLUMNS), sort_by=["lang", "url"])
     merged = ent.merge_entities(store.read("entities"), ent.dump_entities(wt, lang), lang)
     written = store.write("entities", merged.select(*ENTITY_COLUMNS, "is_new"), sort_by=["lang", "url"])
     store.write(f"entity_load_summary_{lang}", ent.entity_load_summary(wt, lines, wanted_df, lang))
-    write_missing_lists(ent.missing_entities(triples, lines, wanted_df), store.new_path(f"missing_lists_{lang}"))
+    write_entity_list(ent.absent_entities(wt, wanted_df), store.new_path(f"absent_entities_{lang}"))
     store.append("dump_line_errors", ent.dump_line_errors(lines))
     counts = written.agg(
         F.count_if(F.col("is_new") & (F.col("lang") == lang)).alias("new_entities"),

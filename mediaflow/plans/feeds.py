@@ -116,28 +116,28 @@ def media_items_job(spark: SparkSession, tables_dir: str, types: Sequence[str] |
     return extract.media_items(decoded_feed(spark, tables_dir).quads, types)
 
 
-def extract_news_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return extract.extract_news(decoded_feed(spark, tables_dir, [vocab.TOPIC_NEWS]).quads)
+def extract_news_job(spark: SparkSession, tables_dir: str, cap: int = vocab.ITEM_CAP) -> DataFrame:
+    return extract.extract_news(decoded_feed(spark, tables_dir, [vocab.TOPIC_NEWS]).quads, cap)
 
 
-def extract_microposts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return extract.extract_microposts(decoded_feed(spark, tables_dir, [vocab.TOPIC_SOCIAL]).quads)
+def extract_microposts_job(spark: SparkSession, tables_dir: str, cap: int = vocab.ITEM_CAP) -> DataFrame:
+    return extract.extract_microposts(decoded_feed(spark, tables_dir, [vocab.TOPIC_SOCIAL]).quads, cap)
 
 
-def extract_tv_programs_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return extract.extract_tv_programs(decoded_feed(spark, tables_dir, [vocab.TOPIC_EPG]).quads)
+def extract_tv_programs_job(spark: SparkSession, tables_dir: str, cap: int = vocab.ITEM_CAP) -> DataFrame:
+    return extract.extract_tv_programs(decoded_feed(spark, tables_dir, [vocab.TOPIC_EPG]).quads, cap)
 
 
-def extract_subtitles_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return extract.extract_subtitles(decoded_feed(spark, tables_dir, [vocab.TOPIC_SUBTITLES]).quads)
+def extract_subtitles_job(spark: SparkSession, tables_dir: str, cap: int = vocab.SEGMENT_CAP) -> DataFrame:
+    return extract.extract_subtitles(decoded_feed(spark, tables_dir, [vocab.TOPIC_SUBTITLES]).quads, cap)
 
 
-def extract_asr_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return extract.extract_asr(decoded_feed(spark, tables_dir, [vocab.TOPIC_ASR]).quads)
+def extract_asr_job(spark: SparkSession, tables_dir: str, cap: int = vocab.SEGMENT_CAP) -> DataFrame:
+    return extract.extract_asr(decoded_feed(spark, tables_dir, [vocab.TOPIC_ASR]).quads, cap)
 
 
-def extract_ocr_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return extract.extract_ocr(decoded_feed(spark, tables_dir, [vocab.TOPIC_OCR]).quads)
+def extract_ocr_job(spark: SparkSession, tables_dir: str, cap: int = vocab.SEGMENT_CAP) -> DataFrame:
+    return extract.extract_ocr(decoded_feed(spark, tables_dir, [vocab.TOPIC_OCR]).quads, cap)
 
 
 def cap_per_message_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -24,6 +24,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,7 +43,7 @@ MENTION_COLUMNS = ["resource_url", "entity_url", "label", "confidence", "mention
 
 @dataclass(frozen=True)
 class Feed:
-    """One feed: its topic, record type, table, extraction and stored columns."""
+    """One feed: its topic, record type, table, extraction (every record with its ``position``) and stored columns."""
 
     record_type: str
     topic: str
@@ -55,19 +56,19 @@ class Feed:
 
 
 FEEDS: dict[str, Feed] = {
-    "news": Feed("news", vocab.TOPIC_NEWS, "news", extract.extract_news,
+    "news": Feed("news", vocab.TOPIC_NEWS, "news", extract.numbered_news,
                  ("url", "created", "title", "content", "lang", "source", "stored_at"), True, "news", "media"),
-    "post": Feed("post", vocab.TOPIC_SOCIAL, "posts", extract.extract_microposts,
+    "post": Feed("post", vocab.TOPIC_SOCIAL, "posts", extract.numbered_microposts,
                  ("url", "created", "lang", "content", "stored_at"), True, "post", "media"),
-    "program": Feed("program", vocab.TOPIC_EPG, "programs", extract.extract_tv_programs,
+    "program": Feed("program", vocab.TOPIC_EPG, "programs", extract.numbered_tv_programs,
                     ("url", "broadcast_date", "title", "description", "stored_at"), False, "program", "media"),
-    "subtitle": Feed("subtitle", vocab.TOPIC_SUBTITLES, "subtitles", extract.extract_subtitles,
+    "subtitle": Feed("subtitle", vocab.TOPIC_SUBTITLES, "subtitles", lambda quads: extract.numbered_segments(extract.subtitle_segments(quads)),
                      ("url", "program_url", "start_time", "text", "lang", "stream_position", "channel"),
                      True, "subtitle", "segments"),
-    "asr": Feed("asr", vocab.TOPIC_ASR, "asr", extract.extract_asr,
+    "asr": Feed("asr", vocab.TOPIC_ASR, "asr", lambda quads: extract.numbered_segments(extract.asr_segments(quads)),
                 ("url", "program_url", "start_time", "text", "lang", "stream_position", "engine", "channel"),
                 True, "asr", "segments"),
-    "ocr": Feed("ocr", vocab.TOPIC_OCR, "ocr", extract.extract_ocr,
+    "ocr": Feed("ocr", vocab.TOPIC_OCR, "ocr", lambda quads: extract.numbered_segments(extract.ocr_segments(quads)),
                 ("url", "program_url", "start_time", "text", "stream_position"), False, "ocr", "segments"),
 }
 RECORD_TYPES = ("news", "post", "program", "subtitle", "asr", "ocr", "annotation")
@@ -251,10 +252,6 @@ def _status_columns(status: DataFrame) -> DataFrame:
         F.col("offset").alias("_offset"))
 
 
-def _records(all_quads: DataFrame, record_types: Sequence[str]) -> dict[str, DataFrame]:
-    return {t: FEEDS[t].extract(all_quads) for t in record_types}
-
-
 def _annotations(all_quads: DataFrame, recs: dict[str, DataFrame]) -> DataFrame | None:
     """Item and track annotations of every payload: msg_id, resource_url, entity_url, label, confidence,
     mention_date.  Track annotations repeat once per segment of the track."""
@@ -293,6 +290,8 @@ def ingest_batch(
     batch_id: int = 0,
     extra_records: dict[str, Callable[[DataFrame], DataFrame]] | None = None,
     seeds: dict[str, DataFrame] | None = None,
+    item_cap: int = vocab.ITEM_CAP,
+    segment_cap: int = vocab.SEGMENT_CAP,
 ) -> BatchResult:
     """Load one batch of delivered messages into the store's tables.
 
@@ -303,6 +302,8 @@ def ingest_batch(
     ``seeds`` gives the existing rows of tables the store does not hold yet
     (see :func:`seed_tables`), so a first load reads them straight from their
     source instead of copying them into the store first.
+    A message stores its first ``item_cap`` items and ``segment_cap`` segments of
+    each feed, by URL; the others go to the side table ``rows_beyond_caps``.
     """
     seeds = dict(seeds or {})
     spark = feed_df.sparkSession
@@ -317,12 +318,21 @@ def ingest_batch(
     all_quads, all_status = dec.all_quads, dec.all_status
     status = _status_columns(all_status)
 
-    recs = _records(all_quads, record_types)
+    recs = {t: FEEDS[t].extract(all_quads) for t in record_types}
     recs.update({name: fn(all_quads) for name, fn in extra_records.items()})
     # Each record type is extracted once per batch and kept: tables, annotations and counters all read it.
     typed = {t: rows.withColumnRenamed("msg_id", "msg_key").join(status, "msg_key").persist()
              for t, rows in recs.items()}
     cached: list[DataFrame] = list(typed.values())
+    beyond = []
+    for t in record_types:
+        cap = item_cap if FEEDS[t].store_source == "media" else segment_cap
+        rows = typed[t].where(F.col("position") > cap)
+        beyond.append(rows.select(F.lit(FEEDS[t].table).alias("table_name"), F.col("msg_key").alias("msg_id"), "url",
+                                  "position", F.to_json(F.struct(*rows.columns)).alias("row")))
+        typed[t] = extract.within_cap(typed[t], cap)
+    if beyond:
+        store.write_batch("rows_beyond_caps", batch_id, reduce(DataFrame.unionByName, beyond))
     by_msg = {t: df.withColumnRenamed("msg_key", "msg_id") for t, df in typed.items()}
     anns = _annotations(all_quads, by_msg) if any(FEEDS[t].annotated for t in record_types) else None
 
@@ -373,10 +383,12 @@ def ingest_batch(
     read = read_parts[0]
     for p in read_parts[1:]:
         read = read.unionByName(p)
-    per_topic = read.groupBy("record_type", "topic").agg(
-        F.sum("copies").cast("bigint").alias("read"),
+    # Per topic and over all topics, as one key may come in several.
+    read_counts = read.groupingSets([["record_type", "topic"], ["record_type"]], "record_type", "topic").agg(
+        F.grouping("topic").alias("all_topics"), F.sum("copies").cast("bigint").alias("read"),
         F.count_distinct("k1", F.coalesce("k2", F.lit(""))).cast("bigint").alias("stored"))
-    per_topic = store.write("batch_counts", per_topic)
+    read_counts = store.write("batch_counts", read_counts)
+    per_topic = read_counts.where("all_topics = 0")
 
     rejects = decode.status_of(dec.decoded).where(F.col("is_latest") & F.col("reason").isNotNull()).select(
         "msg_id", "topic", "reason", "error", "received_at")
@@ -397,8 +409,7 @@ def ingest_batch(
     size_df = sizes[0]
     for s in sizes[1:]:
         size_df = size_df.unionByName(s)
-    counts = per_topic.groupBy("record_type").agg(F.sum("read").cast("bigint").alias("read"),
-                                                  F.sum("stored").cast("bigint").alias("stored_keys"))
+    counts = read_counts.where("all_topics = 1").select("record_type", "read", F.col("stored").alias("stored_keys"))
     counts = size_df.join(counts, "record_type", "left").select(
         "record_type", F.coalesce("read", F.lit(0)).cast("bigint").alias("read"),
         F.coalesce("stored_keys", F.lit(0)).cast("bigint").alias("stored_keys"),
@@ -501,20 +512,23 @@ def ingest_ocr_job(spark: SparkSession, tables_dir: str, now=None, store_root: s
     return ingest_feed_job(spark, tables_dir, "ocr", now, store_root)
 
 
-def ingest_all(spark: SparkSession, tables_dir: str, store: Store, now=None) -> BatchResult:
+def ingest_all(spark: SparkSession, tables_dir: str, store: Store, now=None, item_cap: int = vocab.ITEM_CAP,
+               segment_cap: int = vocab.SEGMENT_CAP) -> BatchResult:
     """Load all six feeds in one batch into the store, on top of the existing tables."""
     seeds = seed_tables(spark, tables_dir, list(FEEDS), with_mentions=True)
-    return ingest_batch(tables.feed(spark, tables_dir), store, list(FEEDS), now, seeds=seeds)
+    return ingest_batch(tables.feed(spark, tables_dir), store, list(FEEDS), now, seeds=seeds, item_cap=item_cap,
+                        segment_cap=segment_cap)
 
 
 def _all_types(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame([(i, t) for i, t in enumerate(RECORD_TYPES)], "ord int, record_type string")
 
 
-def ingest_all_feeds_job(spark: SparkSession, tables_dir: str, now=None, store_root: str | None = None) -> DataFrame:
+def ingest_all_feeds_job(spark: SparkSession, tables_dir: str, now=None, store_root: str | None = None,
+                         item_cap: int = vocab.ITEM_CAP, segment_cap: int = vocab.SEGMENT_CAP) -> DataFrame:
     """Per record type: records read over every delivery and rows of its table after the load."""
     store = Store(spark, store_root or new_store_root(spark, "ingest"))
-    res = ingest_all(spark, tables_dir, store, now)
+    res = ingest_all(spark, tables_dir, store, now, item_cap, segment_cap)
     out = _all_types(spark).join(res.counts, "record_type", "left")
     return out.orderBy("ord").select(
         "record_type", F.coalesce("read", F.lit(0)).cast("bigint").alias("read"),
