@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import os
+from array import array
+from collections.abc import Iterable
 from functools import lru_cache
-
-import numpy as np
+from itertools import chain
 
 
 def plain_parts(word: bytes) -> tuple[bytes, ...]:
@@ -20,36 +21,46 @@ def plain_parts(word: bytes) -> tuple[bytes, ...]:
 class WordTokenizer:
     """Encodes white-space-separated words on their own and keeps their ids.
 
-    Right for tokenizers that drop white space, lower-case letters and part words from
-    punctuation; then the result equals encoding the whole text.  Words repeat, so most of a
-    text is look-ups, and a new word may be a known one with a capital or a full stop.
-    At ``max_words`` the memory starts afresh.
+    Right for byte-level tokenizers that drop white space, lower-case letters, part words from
+    punctuation and keep runs of letters whole; then the result equals encoding the whole text.
+    Words repeat, so most of a text is look-ups, and a new word may be a known one with a capital
+    or a full stop.  After every ``max_words`` words, those not met since the last time are forgotten.
     """
 
-    def __init__(self, path: str, max_words: int = 800_000):
+    def __init__(self, path: str, max_words: int = 250_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
+        self.letters = Tokenizer(self.tokenizer.model)  # lower-case ASCII letters need no preparation
         self.max_words = max_words
         self.known: dict[bytes, bytes] = {}
+        self.older: dict[bytes, bytes] = {}
 
-    def _learn(self, words: list[bytes]) -> None:
+    def _learn(self, words: list[bytes], tokenizer) -> None:
         for at in range(0, len(words), 10_000):
             part = words[at:at + 10_000]
-            encoded = self.tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in part],
-                                                       add_special_tokens=False)
-            self.known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(part, encoded))
+            encoded = tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in part], add_special_tokens=False)
+            self.known.update((w, array("I", e.ids).tobytes()) for w, e in zip(part, encoded))
+
+    def _unknown(self, words: Iterable[bytes]) -> set[bytes]:
+        """The words without ids; ids of words met before the last clearing are taken over."""
+        new = set(words).difference(self.known)
+        again = set(filter(self.older.__contains__, new))
+        self.known.update(zip(again, map(self.older.__getitem__, again)))
+        return new - again
 
     def encode(self, text: bytes) -> bytes:
         """The token ids of UTF-8 text as little-endian unsigned 32-bit integers."""
         words = text.split()
         if len(self.known) > self.max_words:
-            self.known.clear()
-        if new := set(words).difference(self.known):
+            self.known, self.older = {}, self.known
+        if new := self._unknown(words):
             parts = {w: plain_parts(w) for w in new}
-            self._learn(list({p for both in parts.values() for p in both}.difference(self.known)))
-            self.known.update((w, b"".join(map(self.known.__getitem__, both))) for w, both in parts.items())
+            unknown = self._unknown(chain.from_iterable(parts.values()))
+            self._learn([p for p in unknown if p.isalpha()], self.letters)
+            self._learn([p for p in unknown if not p.isalpha()], self.tokenizer)
+            self.known.update((w, b"".join(map(self.known.__getitem__, both))) for w, both in parts.items() if both != (w,))
         return b"".join(map(self.known.__getitem__, words))
 
 
