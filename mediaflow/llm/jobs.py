@@ -12,10 +12,12 @@ from pyspark.sql import functions as F
 
 from mediaflow.llm.decontamination import benchmark_hits
 from mediaflow.llm.labelled import fold
+from mediaflow.llm.lexical_search import ranked_search
 from mediaflow.llm.license_scan import scan_licenses
 from mediaflow.llm.near_duplicates import near_duplicates
 from mediaflow.llm.packing import pack_by_length, token_counts
 from mediaflow.llm.quality import score_quality, train_quality
+from mediaflow.llm.repeated_passages import without_repeats
 from mediaflow.llm.token_files import read_token_files, tokenizer_file, write_token_files
 from mediaflow.llm.toxicity import score_toxicity, train_toxicity
 from mediaflow.llm.url_rules import judge_urls
@@ -103,3 +105,15 @@ def quality_scores_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     scored = score_quality(docs, train_quality(docs, labels.where(fold("doc_id", 4) != 2)))
     return scored.select(F.col("id").alias("doc_id"), (fold("id", 4) == 2).alias("held_out"), "score",
                          (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def benchmark_neighbours_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The twenty documents that match the words of each benchmark item best."""
+    found = ranked_search(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+    return found.withColumnsRenamed({"query_id": "item_id", "id": "doc_id"})
+
+
+def repeated_passages_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of each document an earlier one holds too, in passages of 50 bytes or more, and what remains."""
+    found = without_repeats(read_table(spark, tables_dir, "documents"), length=50)
+    return found.select(F.col("id").alias("doc_id"), "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
