@@ -313,12 +313,11 @@ def extract_ocr(quads: DataFrame, cap: int = vocab.SEGMENT_CAP) -> DataFrame:
     return within_cap(numbered_segments(ocr_segments(quads)), cap)
 
 
-def programme_details(quads: DataFrame) -> DataFrame:
-    """Programme details attached to audio tracks: one row per (message, programme).
+def programme_detail_nodes(quads: DataFrame) -> DataFrame:
+    """Every programme detail that speech messages attach to an audio track: (msg_id, program_url, title, channel,
+    scheduled_start, image_url).
 
-    Each ``mv:hasProgDetail`` node of an audio track names the programme's
-    title, source channel, scheduled start and image.  Several values in one
-    message give the smallest.
+    Several values of one detail give the smallest.
     """
     trk = tracks(quads, vocab.AUDIO_TRACK, "/audio")
     links = quads.where(F.col("predicate") == vocab.HAS_PROG_DETAIL).select(
@@ -326,14 +325,19 @@ def programme_details(quads: DataFrame) -> DataFrame:
     preds = [vocab.HAS_PD_TITLE, vocab.HAS_PD_SOURCE, vocab.HAS_PD_START_TIME, vocab.HAS_PD_IMAGE_URL]
     props = quads.where(F.col("predicate").isin(preds)).groupBy("msg_id", F.col("subject").alias("node")).agg(
         _pick(vocab.HAS_PD_TITLE, LITERAL_KIND).alias("title"),
-        _pick(vocab.HAS_PD_SOURCE, LITERAL_KIND).alias("source"),
+        _pick(vocab.HAS_PD_SOURCE, LITERAL_KIND).alias("channel"),
         _pick(vocab.HAS_PD_START_TIME).alias("start_text"),
-        _pick(vocab.HAS_PD_IMAGE_URL, IRI_KIND).alias("image"),
+        _pick(vocab.HAS_PD_IMAGE_URL).alias("image_url"),
     )
-    rows = links.join(props, ["msg_id", "node"]).groupBy("msg_id", F.col("program_url").alias("url")).agg(
-        F.min("title").alias("title"), F.min("source").alias("source"),
-        F.min(as_timestamp("start_text")).alias("scheduled_start"), F.min("image").alias("image"))
-    return rows
+    return links.join(props, ["msg_id", "node"], "left").select(
+        "msg_id", "program_url", "title", "channel", as_timestamp("start_text").alias("scheduled_start"), "image_url")
+
+
+def programme_details(quads: DataFrame) -> DataFrame:
+    """Programme details in speech messages: one row per (message, programme), with the smallest of each value."""
+    return programme_detail_nodes(quads).groupBy("msg_id", F.col("program_url").alias("url")).agg(
+        F.min("title").alias("title"), F.min("channel").alias("source"), F.min("scheduled_start").alias("scheduled_start"),
+        F.min("image_url").alias("image"))
 
 
 # ---------------------------------------------------------------------------

@@ -9,7 +9,7 @@ decoded status rows carry each payload's topic, ``copies``, ``variant`` and
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mediaflow.operators import extract
@@ -134,3 +134,20 @@ def canonicalisation_metrics(canonical: DataFrame, links: DataFrame) -> DataFram
         F.col("changed").cast("bigint").alias("changed"),
         dropped.cast("bigint").alias("dropped"),
     )
+
+
+def feed_outages(feed: DataFrame, min_minutes: int = 60) -> DataFrame:
+    """(topic, silent_from, silent_to, minutes, ongoing): stretches of more than ``min_minutes`` without an arrival.
+
+    A topic that is silent until the last arrival of any topic has an ``ongoing`` outage.  Arrivals are first reduced
+    to the first and last of each topic and time bin.  No outage fits into a bin, so only
+    the neighbours among these few rows have to be compared, however many messages a feed has.
+    """
+    length = min_minutes * 60_000_000
+    bins = feed.groupBy("topic", F.floor(F.unix_micros("received_at") / max(length, 1)).alias("bin")).agg(
+        F.min("received_at").alias("first"), F.max("received_at").alias("last"))
+    end = feed.agg(F.max("received_at")).scalar()
+    following = F.lead("first").over(Window.partitionBy("topic").orderBy("bin"))
+    gaps = bins.select("topic", F.col("last").alias("silent_from"), F.coalesce(following, end).alias("silent_to"), following.isNull().alias("ongoing"))
+    silence = F.unix_micros("silent_to") - F.unix_micros("silent_from")
+    return gaps.where(silence > length).select("topic", "silent_from", "silent_to", F.floor(silence / 60_000_000).alias("minutes"), "ongoing")

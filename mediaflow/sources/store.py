@@ -102,10 +102,15 @@ class Store:
         """Write the rows of one batch; they replace those that an earlier try of the batch wrote."""
         return self.write(f"{name}/batch={batch_id}", df)
 
+    def batches(self, name: str) -> list[int]:
+        """The batches that wrote rows to ``name``."""
+        base = self._path_cls(f"{self.root}/{name}")
+        found = [st.getPath().getName() for st in self._fs.listStatus(base)] if self._fs.exists(base) else []
+        return sorted(int(part[6:]) for part in found if part.startswith("batch=") and self.exists(f"{name}/{part}"))
+
     def read_batches(self, name: str) -> DataFrame:
         """The rows of all batches."""
-        parts = [st.getPath().getName() for st in self._fs.listStatus(self._path_cls(f"{self.root}/{name}"))]
-        return self.spark.read.parquet(*filter(None, (self.path(f"{name}/{p}") for p in parts)))
+        return self.spark.read.parquet(*(self.path(f"{name}/batch={b}") for b in self.batches(name)))
 
     def append(self, name: str, df: DataFrame) -> DataFrame:
         """Append rows to an append-only table and return the whole table."""

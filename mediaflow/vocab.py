@@ -83,3 +83,6 @@ SEGMENT_CAP = 200
 # OCR segments carry only a stream position; start = 4 x position + this, in epoch seconds.
 OCR_EPOCH_OFFSET_SECONDS = 1073741823.5
 OCR_SECONDS_PER_POSITION = 4.0
+
+# Segments that could not be attributed carry this programme.
+PLACEHOLDER_PROGRAM = "http://tv.example/prog/-2"
