@@ -256,25 +256,23 @@ def with_canonical_subject(triples: DataFrame) -> DataFrame:
     return triples.withColumn("entity_url", canonical_iri("subject"))
 
 
-def absent_entities(wt: DataFrame, wanted: DataFrame) -> DataFrame:
-    """(entity_url): wanted IRIs that no kept triple of any file matches."""
-    w = wanted.select(F.col(wanted.columns[0]).alias("w")).where(F.col("w").isNotNull()).distinct()
-    return w.withColumnRenamed("w", "entity_url").join(matched_wanted(wt, w), "entity_url", "left_anti")
+def missing_entities(triples: DataFrame, files: DataFrame, wanted: DataFrame) -> DataFrame:
+    """(file, entity_url): wanted IRIs that no main-entity triple of the file matches."""
+    main = with_canonical_subject(triples.where(is_main_entity("subject"))).select("file", "subject", "entity_url")
+    return missing_from_files(main, files, wanted)
 
 
-def missing_entities(triples: DataFrame, files: DataFrame, wanted: DataFrame) -> DataFrame:
-    """(file, entity_url): wanted IRIs that no main-entity triple of the file matches.
+def missing_from_files(main: DataFrame, files: DataFrame, wanted: DataFrame) -> DataFrame:
+    """As :func:`missing_entities`, from triples that are known to be about main entities.
 
     Each wanted IRI is paired with every file name (the file list is one small
     array, one entry per dump file), then matched pairs are removed with an
     anti-join.
     """
     w = wanted.select(F.col(wanted.columns[0]).alias("w")).where(F.col("w").isNotNull()).distinct()
-    main = with_canonical_subject(triples.where(is_main_entity("subject"))).select("file", "subject", "entity_url")
-    matched = matched_wanted(main, w)
     file_list = files.select("file").distinct().agg(F.collect_list("file")).scalar()
     pairs = w.select(F.explode(file_list).alias("file"), F.col("w").alias("entity_url"))
-    return pairs.join(matched, ["file", "entity_url"], "left_anti")
+    return pairs.join(matched_wanted(main, w), ["file", "entity_url"], "left_anti")
 
 
 def annotations_enriched(mentions: DataFrame, entity_store: DataFrame, lang: str = "en") -> DataFrame:

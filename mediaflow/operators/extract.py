@@ -287,13 +287,13 @@ def ocr_segments(
     content = content.where(F.col("literal").rlike(pattern))
     segs = has_track.join(content, ["msg_id", "track_url"]).select(
         "msg_id", "program_url", "track_url",
-        F.regexp_extract("literal", pattern, 1).cast("double").alias("stream_position"),
+        F.regexp_extract("literal", pattern, 1).alias("digits"),
         F.regexp_extract("literal", pattern, 2).alias("text"),
-    ).distinct()
+    ).distinct().withColumn("stream_position", F.col("digits").cast("double"))
     start_ms = ((F.col("stream_position") * F.lit(seconds_per_position) + F.lit(epoch_offset_seconds)) * 1000).try_cast("bigint")
-    segs = segs.where(start_ms.between(0, LAST_MS))  # a longer number is no stream position
+    start_ms = F.when(start_ms.between(0, LAST_MS), start_ms)  # a position behind the last date gives no start
     segs = segs.withColumn("start_time", F.timestamp_millis(start_ms))
-    segs = segs.withColumn("url", F.concat("track_url", F.lit("/-/"), start_ms.cast("string")))
+    segs = segs.withColumn("url", F.concat("track_url", F.lit("/-/"), F.coalesce(start_ms.cast("string"), F.concat(F.lit("p"), "digits"))))
     return _one_per_url(segs, ["stream_position", "program_url"]).select(
         "msg_id", "url", "program_url", "track_url", "start_time", "stream_position", "text")
 

@@ -114,24 +114,32 @@ def cascade_segments(segments: DataFrame, media: DataFrame, cutoff: Column, kind
     return segs.join(expired_programs(media, cutoff), "program_url", "left_semi")
 
 
+def expired_resources(media: DataFrame, cutoff: Column) -> DataFrame:
+    """(resource_url, group_name): expired posts and articles, and the subtitle and audio tracks of expired programmes."""
+    exp = expired_media(media, cutoff)
+    tracks = F.explode(F.array(F.lit("subtitles"), F.lit("audio")))
+    return exp.where(F.col("kind").isin("post", "news")).select(F.col("url").alias("resource_url"), F.col("kind").alias("group_name")).unionByName(
+        exp.where(F.col("kind") == "program").select("url", tracks.alias("group_name")).select(
+            F.concat("url", F.lit("/"), "group_name").alias("resource_url"), "group_name"))
+
+
 def cascade_annotations(mentions: DataFrame, media: DataFrame, cutoff: Column) -> DataFrame:
     """Annotation counts per group pointing at expired posts, articles or programme tracks."""
     spark = mentions.sparkSession
-    exp = expired_media(media, cutoff)
-    keys = (
-        exp.where(F.col("kind").isin("post", "news")).select(F.col("url").alias("resource_url"), F.col("kind").alias("group_name"))
-        .unionByName(exp.where(F.col("kind") == "program").select(
-            F.concat("url", F.lit("/subtitles")).alias("resource_url"), F.lit("subtitles").alias("group_name")))
-        .unionByName(exp.where(F.col("kind") == "program").select(
-            F.concat("url", F.lit("/audio")).alias("resource_url"), F.lit("audio").alias("group_name")))
-    )
-    counts = mentions.select("resource_url").join(keys, "resource_url").groupBy("group_name").agg(
+    counts = mentions.select("resource_url").join(expired_resources(media, cutoff), "resource_url").groupBy("group_name").agg(
         F.count(F.lit(1)).alias("matched"))
     groups = spark.createDataFrame([(g,) for g in ("post", "news", "subtitles", "audio")], "group_name string")
     return groups.join(counts, "group_name", "left").select(
         "group_name", F.coalesce("matched", F.lit(0)).cast("bigint").alias("matched"))
 
 
+def flag_mentions_by_item(mentions: DataFrame, media: DataFrame, cutoff: Column) -> DataFrame:
+    """Annotations flagged if the item or track they point at expired, whenever they were stored."""
+    gone = expired_resources(media, cutoff).select("resource_url").distinct().withColumn("_gone", F.lit(True))
+    return mentions.join(gone, "resource_url", "left").select(
+        *mentions.columns, F.lit(False).alias("by_date"), F.coalesce("_gone", F.lit(False)).alias("by_program"))
+
+
 def flag_segments(segments: DataFrame, media: DataFrame, cutoff: Column, segment_cutoff: Column) -> DataFrame:
     """Segments with ``by_date`` and ``by_program`` flags; a date match wins over a programme match."""
     exp = expired_programs(media, cutoff).withColumn("_expired", F.lit(True))

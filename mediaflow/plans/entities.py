@@ -52,13 +52,19 @@ def canonical_entity_set_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def write_entity_list(entities: DataFrame, path: str) -> None:
-    """Write a one-column IRI set as UTF-8 text, one IRI per line, to a new folder."""
-    entities.select(F.col(entities.columns[0]).alias("value")).where(F.col("value").isNotNull()).write.text(path)
+    """Write a one-column IRI set as UTF-8 text, one IRI per line, in place of an earlier list at ``path``.
+
+    The list is a new version below ``path``; readers see the earlier one until it is complete.
+    """
+    folder, _, name = path.rstrip("/").rpartition("/")
+    entities.select(F.col(entities.columns[0]).alias("value")).where(F.col("value").isNotNull()).write.text(
+        Store(entities.sparkSession, folder).new_path(name))
 
 
 def read_entity_list(spark: SparkSession, path: str) -> DataFrame:
-    """Read a list written by :func:`write_entity_list`; a missing list raises an error."""
-    return spark.read.text(path).select(F.col("value").alias("entity_url"))
+    """Read the latest list written by :func:`write_entity_list`, or plain text files; a missing list raises an error."""
+    folder, _, name = path.rstrip("/").rpartition("/")
+    return spark.read.text(Store(spark, folder).path(name) or path).select(F.col("value").alias("entity_url"))
 
 
 def entity_list_io_job(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
@@ -143,6 +149,14 @@ def write_missing_lists(missing: DataFrame, path: str) -> None:
     missing.select("file", F.col("entity_url").alias("value")).write.partitionBy("file").text(path)
 
 
+def write_line_errors(store: Store, lines: DataFrame) -> None:
+    """Keep the broken lines of dump files, once each; those of files that were loaded before are replaced."""
+    errors = ent.dump_line_errors(lines)
+    if store.exists("dump_line_errors"):
+        errors = errors.unionByName(store.read("dump_line_errors").join(lines.select("file").distinct(), "file", "left_anti"))
+    store.write("dump_line_errors", errors)
+
+
 def load_entities(
     spark: SparkSession,
     tables_dir: str,
@@ -155,7 +169,7 @@ def load_entities(
 
     Parses the requested files (all by default) as one plan ordered by
     (file_rank, line_no), merges the result into the entity table, and writes
-    the per-file summary, the wanted IRIs that no file has and the broken lines beside it.  A
+    the per-file summary, a list of missing wanted IRIs for each file and the broken lines beside it.  A
     requested file that is not among the dump files counts as failed and the
     others still load.  Returns one row of load counts.
     """
@@ -173,7 +187,7 @@ def load_entities(
     if wanted is None:
         wanted = ent.annotated_entities(_current_mentions(spark, tables_dir, store))
     wanted_df = _wanted(spark, tables_dir, wanted)
-    # Written once: the folds, the summary and the list of absent IRIs all read it, each only its columns.
+    # Written once: the folds, the summary and the lists of missing IRIs all read it, each only its columns.
     wt = store.write(f"wanted_triples_{lang}", ent.wanted_triples(ent.scan_triples(lines), wanted_df))
     if not store.exists("entities"):
         store.write("entities", tables.entity_store(spark, tables_dir).dropDuplicates(["url", "lang"]).select(
@@ -181,8 +195,8 @@ def load_entities(
     merged = ent.merge_entities(store.read("entities"), ent.dump_entities(wt, lang), lang)
     written = store.write("entities", merged.select(*ENTITY_COLUMNS, "is_new"), sort_by=["lang", "url"])
     store.write(f"entity_load_summary_{lang}", ent.entity_load_summary(wt, lines, wanted_df, lang))
-    write_entity_list(ent.absent_entities(wt, wanted_df), store.new_path(f"absent_entities_{lang}"))
-    store.append("dump_line_errors", ent.dump_line_errors(lines))
+    write_missing_lists(ent.missing_from_files(wt, lines, wanted_df), store.new_path(f"missing_lists_{lang}"))
+    write_line_errors(store, lines)
     counts = written.agg(
         F.count_if(F.col("is_new") & (F.col("lang") == lang)).alias("new_entities"),
         F.count_if(F.col("lang") == lang).alias("entities"),
@@ -210,7 +224,7 @@ def refresh_entities_from_annotations_job(
     """Annotated entities → canonical set → saved wanted list → entity load per language, in order."""
     store = Store(spark, store_root or new_store_root(spark, "entities"))
     canon = ent.canonical_entity_set(ent.annotated_entities(_current_mentions(spark, tables_dir, store)))
-    list_path = store.new_path("wanted_entities")
+    list_path = f"{store.root}/wanted_entities"
     write_entity_list(canon.select("entity_url"), list_path)
     wanted = read_entity_list(spark, list_path)
     n_wanted = wanted.count()

@@ -26,6 +26,8 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -130,8 +132,8 @@ def seed_store(spark: SparkSession, tables_dir: str, store: Store, record_types:
     for table, rows in seed_tables(spark, tables_dir, record_types, with_mentions).items():
         if not store.exists(table):
             key = MENTION_KEY if table == MENTIONS_TABLE else ["url"]
-            store.write(_seed_name(table), rows, sort_by=key)
-            store.write(table, store.read(_seed_name(table)), sort_by=key)
+            store.write_buckets(_seed_name(table), rows, key)
+            store.share_buckets(_seed_name(table), table)
 
 
 # ---------------------------------------------------------------------------
@@ -181,22 +183,31 @@ def side_tables(store: Store, table: str) -> list[str]:
     return [name for name in (_by_message_name(table), _seed_name(table)) if store.exists(name)]
 
 
-def replaced_messages(store: Store, status: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(replaced, ledger): messages whose latest payload this batch changes, and the updated ledger.
+def replaced_messages(store: Store, status: DataFrame) -> DataFrame:
+    """Messages whose latest payload this batch changes; ``is_known`` tells those that an earlier batch brought.
 
-    The ledger holds, per msg_id, the (received_at, variant) of the latest
+    The ledger ``messages`` holds, per msg_id, the (received_at, variant) of the latest
     payload seen so far.  A message is replaced when the batch brings a later
     one, so an older re-delivery arriving after a newer one changes nothing.
     """
     latest = status.where(F.col("is_latest")).select(
         F.col("msg_key").alias("msg_id"), F.col("_received_at").alias("received_at"), "variant")
     if not store.exists("messages"):
-        return latest, latest
-    ledger = store.read("messages")
+        return latest.withColumn("is_known", F.lit(False))
+    ledger = store.read_buckets("messages", store.touched_buckets("messages", latest, ["msg_id"]))
     old = ledger.select("msg_id", F.struct("received_at", "variant").alias("_old"))
     newer = latest.join(old, "msg_id", "left").where(
-        F.col("_old").isNull() | (F.struct("received_at", "variant") > F.col("_old"))).drop("_old")
-    return newer, ledger.join(newer.select("msg_id"), "msg_id", "left_anti").unionByName(newer)
+        F.col("_old").isNull() | (F.struct("received_at", "variant") > F.col("_old")))
+    return newer.withColumn("is_known", F.col("_old").isNotNull()).drop("_old")
+
+
+def update_ledger(store: Store, replaced: DataFrame) -> None:
+    """Note the payloads of replaced messages; done last, so that a batch that failed before can run again."""
+    rows = replaced.drop("is_known")
+    touched = store.touched_buckets("messages", rows, ["msg_id"]) if store.exists("messages") else None
+    if touched is not None:
+        rows = store.read_buckets("messages", touched).join(rows.select("msg_id"), "msg_id", "left_anti").unionByName(rows)
+    store.write_buckets("messages", rows, ["msg_id"], touched)
 
 
 def apply_message_records(store: Store, table: str, key: Sequence[str], records: DataFrame, replaced: DataFrame,
@@ -210,35 +221,42 @@ def apply_message_records(store: Store, table: str, key: Sequence[str], records:
     any more.  The table is therefore a function of the set of latest payloads,
     whatever the batch boundaries.  The message log is written before the
     table, and rows remember their message, so a batch that stopped halfway
-    can be run again.
+    can be run again.  Both are split into buckets by key, and only the buckets of touched keys
+    are read in full and written.
     """
+    key, seed_name, log_name = list(key), _seed_name(table), _by_message_name(table)
     rep = replaced.select(F.col("msg_id").alias("_msg_id"))
     fresh = records.join(rep, "_msg_id", "left_semi")
-    log_name = _by_message_name(table)
+    touched = None
+    if store.exists(table) and store.exists(log_name):
+        earlier = replaced.where("is_known").select(F.col("msg_id").alias("_msg_id"))
+        old_keys = [store.read(name).select("_msg_id", *key).join(earlier, "_msg_id", "left_semi").select(*key) for name in (log_name, table)]
+        changed = reduce(DataFrame.unionByName, old_keys, fresh.select(*key))
+        touched = store.touched_buckets(table, changed, key)
+        if touched == []:
+            return store.read(table)
     if store.exists(table):
-        current = store.read(table)
-    elif seeds is not None:
-        current = seeds
+        current = store.read_buckets(table, touched)
     else:
-        current = fresh.limit(0)
-    old_log = store.read(log_name) if store.exists(log_name) else fresh.limit(0)
+        current = seeds if seeds is not None else fresh.limit(0)
+    old_log = store.read_buckets(log_name, touched) if store.exists(log_name) else fresh.limit(0)
     fresh = fresh.select(*current.columns)
-    log = store.write(log_name, old_log.join(rep, "_msg_id", "left_anti").unionByName(fresh.select(*old_log.columns)),
-                      sort_by=list(key))
     affected = (
         old_log.join(rep, "_msg_id", "left_semi").select(*key)
         .unionByName(current.join(rep, "_msg_id", "left_semi").select(*key))
         .unionByName(fresh.select(*key))
         .distinct()
     )
-    winners = latest_by_key(log.join(affected, list(key), "left_semi").select(*current.columns), key, tiebreak)
-    out = current.join(affected, list(key), "left_anti").unionByName(winners.select(*current.columns))
-    seed_rows_ = seeds if seeds is not None else (store.read(_seed_name(table)) if store.exists(_seed_name(table))
-                                                  else None)
-    if seed_rows_ is not None:
-        back = seed_rows_.join(affected, list(key), "left_semi").join(winners.select(*key), list(key), "left_anti")
+    store.write_buckets(log_name, old_log.join(rep, "_msg_id", "left_anti").unionByName(fresh.select(*old_log.columns)), key, touched)
+    log = store.read_buckets(log_name, touched)
+    winners = latest_by_key(log.join(affected, key, "left_semi").select(*current.columns), key, tiebreak)
+    out = current.join(affected, key, "left_anti").unionByName(winners.select(*current.columns))
+    if seeds is None and store.exists(seed_name):
+        seeds = store.read_buckets(seed_name, touched)
+    if seeds is not None:
+        back = seeds.join(affected, key, "left_semi").join(winners.select(*key), key, "left_anti")
         out = out.unionByName(back.select(*current.columns))
-    return store.write(table, out, sort_by=list(key))
+    return store.write_buckets(table, out, key, touched)
 
 
 # ---------------------------------------------------------------------------
@@ -339,7 +357,7 @@ def ingest_batch(
     read_parts = []
     rejected_parts = []
     out_tables: dict[str, DataFrame] = {}
-    replaced, ledger = replaced_messages(store, status)
+    replaced = replaced_messages(store, status)
     for t, with_status in typed.items():
         read_parts.append(with_status.select(F.lit(t).alias("record_type"), "topic", "copies",
                                              F.col("url").alias("k1"), F.lit(None).cast("string").alias("k2")))
@@ -373,7 +391,7 @@ def ingest_batch(
             tiebreak=["mention_date", "confidence", "label"])
         rejected_parts.append(rejected.select(F.lit(MENTIONS_TABLE).alias("table_name"), F.to_json(
             F.struct(*rejected.columns)).alias("row")))
-    store.write("messages", ledger, sort_by=["msg_id"])
+    update_ledger(store, replaced)
 
     rejected_rows = rejected_parts[0]
     for p in rejected_parts[1:]:
@@ -401,14 +419,9 @@ def ingest_batch(
     metric_rows = store_metrics(store, metric_rows)
 
     type_names = list(recs) + (["annotation"] if anns is not None else [])
-    sizes = []
-    for t in type_names:
-        table = MENTIONS_TABLE if t == "annotation" else (FEEDS[t].table if t in FEEDS else t)
-        sizes.append(out_tables[table].agg(F.count(F.lit(1)).cast("bigint").alias("table_size")).select(
-            F.lit(t).alias("record_type"), "table_size"))
-    size_df = sizes[0]
-    for s in sizes[1:]:
-        size_df = size_df.unionByName(s)
+    table_of = {t: MENTIONS_TABLE if t == "annotation" else FEEDS[t].table if t in FEEDS else t for t in type_names}
+    size_df = spark.createDataFrame([(t, table_size(out_tables[table])) for t, table in table_of.items()],
+                                    "record_type string, table_size bigint")
     counts = read_counts.where("all_topics = 1").select("record_type", "read", F.col("stored").alias("stored_keys"))
     counts = size_df.join(counts, "record_type", "left").select(
         "record_type", F.coalesce("read", F.lit(0)).cast("bigint").alias("read"),
@@ -420,6 +433,19 @@ def ingest_batch(
     return BatchResult(out_tables, counts, rejects, metric_rows)
 
 
+def table_size(table: DataFrame) -> int:
+    """The rows of a stored table, or -1 if it cannot be read."""
+    try:
+        return table.count()
+    except (PySparkException, Py4JJavaError) as exc:
+        _warn(table.sparkSession, f"could not count a table: {exc}")
+        return -1
+
+
+def _warn(spark: SparkSession, message: str) -> None:
+    spark.sparkContext._jvm.org.apache.log4j.LogManager.getLogger("mediaflow").warn(message)
+
+
 def _split_null_keys(df: DataFrame, key: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     bad = F.lit(False)
     for k in key:
@@ -459,8 +485,7 @@ def store_metrics(store: Store, rows: DataFrame) -> DataFrame:
             rows = keep.unionByName(rows)
         return store.write("metrics", rows)
     except Exception as exc:  # metrics are best effort, ingestion goes on
-        store.spark.sparkContext._jvm.org.apache.log4j.LogManager.getLogger("mediaflow").warn(
-            f"could not store metrics: {exc}")
+        _warn(store.spark, f"could not store metrics: {exc}")
         return rows
 
 

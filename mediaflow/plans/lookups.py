@@ -129,7 +129,7 @@ def text_search_job(spark: SparkSession, tables_dir: str, query: str | None = No
         query, default_k = _default_query(spark, tables_dir)
         k = default_k if k is None else k
     postings = _postings_of(spark, tables_dir, search.query_terms(spark, query), stop_words, store_root)
-    return search.text_search(postings, query, k or DEFAULT_K, sources)
+    return search.text_search(postings, query, DEFAULT_K if k is None else k, sources)
 
 
 def batch_text_search_job(spark: SparkSession, tables_dir: str, stop_words: DataFrame | None = None,

@@ -123,9 +123,13 @@ def seed_store(spark: SparkSession, tables_dir: str, store: Store) -> None:
 
 
 def run_retention(store: Store, now=None, keep_minutes: int = DEFAULT_KEEP,
-                  segment_offset_minutes: int = DEFAULT_OFFSET, dry_run: bool = True) -> DataFrame:
+                  segment_offset_minutes: int = DEFAULT_OFFSET, dry_run: bool = True,
+                  annotations_by_item: bool = False) -> DataFrame:
     """Apply retention to the store's media, segment and mention tables and return the report.
 
+    Annotations expire by their insertion date or, with ``annotations_by_item``, together with the item or
+    programme they point at.
+
     The flags are computed once from the current snapshots and kept in the
     report; survivors are written children first so a run that dies midway
     can be repeated to the same end state.  A dry run writes nothing but the
@@ -137,7 +141,7 @@ def run_retention(store: Store, now=None, keep_minutes: int = DEFAULT_KEEP,
     cutoff_row = ret.retention_cutoff(media, now_col, keep_minutes, segment_offset_minutes)
     cutoff, seg_cutoff = ret.cutoffs(media, now_col, keep_minutes, segment_offset_minutes)
     f_segs = ret.flag_segments(segs, media, cutoff, seg_cutoff)
-    f_ments = ret.flag_mentions(mentions, cutoff)
+    f_ments = ret.flag_mentions_by_item(mentions, media, cutoff) if annotations_by_item else ret.flag_mentions(mentions, cutoff)
     f_media = ret.flag_media(media, cutoff)
     report = ret.retention_report(f_segs, f_ments, f_media, dry_run)
     report = store.write("retention_report", report)
@@ -181,8 +185,8 @@ def trim_ingested(store: Store, now=None, keep_minutes: int = DEFAULT_KEEP,
         kept = ret.survivors(rows)
         gone = rows.where("by_date OR by_program").select(*key).distinct().join(kept.select(*key), key, "left_anti")
         for side in ingest.side_tables(store, table):
-            store.write(side, ret.survivors(flagged(store.read(side))).join(gone, key, "left_anti"), sort_by=key)
-        store.write(table, kept, sort_by=key)
+            store.write_buckets(side, ret.survivors(flagged(store.read(side))).join(gone, key, "left_anti"), key)
+        store.write_buckets(table, kept, key)
 
     feeds = ingest.FEEDS.values()
     for table in (f.table for f in feeds if f.store_source == "segments"):

@@ -7,15 +7,25 @@ so a job never overwrites the path it is reading and a run that dies midway
 leaves the previous snapshot in place.  Tables of one part per batch (rejects)
 keep snapshots of each part, so a batch that runs again replaces its own rows.
 Append-only tables (audit) add files to one directory instead.
+
+Tables that many small batches change are split into buckets by a hash of their key.  Their snapshots hold a
+manifest that names the folder of each bucket, so an update writes only the buckets it touches and
+takes over the others.
 """
 
 from __future__ import annotations
 
+import json
 import tempfile
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from pyspark.sql import DataFrame, SparkSession
+BUCKETS = 8
+MANIFEST = "_buckets.json"
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -47,11 +57,20 @@ def new_store_root(spark: SparkSession, label: str = "store") -> str:
     return f"{checkpoint_root(spark)}/mediaflow-{label}-{uuid.uuid4().hex[:12]}"
 
 
+def bucket_of(key: Sequence[str], buckets: int) -> Column:
+    """The bucket of a row by its key."""
+    return F.pmod(F.xxhash64(*key), F.lit(buckets)).cast("int")
+
+
 class Store:
-    """A folder of versioned tables."""
+    """A folder of versioned tables; ``buckets`` is the number of buckets of tables that are split.
 
-    def __init__(self, spark: SparkSession, root: str):
+    More buckets make small updates cheaper and full reads dearer; some hundred megabytes a bucket suit a cluster.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, buckets: int = BUCKETS):
         self.spark = spark
+        self.buckets = buckets
         self.root = root.rstrip("/")
         jvm = spark.sparkContext._jvm
         self._path_cls = jvm.org.apache.hadoop.fs.Path
@@ -80,7 +99,64 @@ class Store:
         p = self.path(name)
         if p is None:
             raise FileNotFoundError(f"table {name!r} has no complete snapshot under {self.root}")
-        return self.spark.read.parquet(p)
+        manifest = self._manifest(name)
+        return self.spark.read.parquet(p) if manifest is None else self._read_folders(manifest, manifest["folders"])
+
+    def _manifest(self, name: str) -> dict | None:
+        """The manifest of a table's newest snapshot if that is split into buckets."""
+        file = self._path_cls(f"{self.path(name)}/{MANIFEST}")
+        if not self.exists(name) or not self._fs.exists(file):
+            return None
+        stream = self._fs.open(file)
+        try:
+            return json.loads(bytes(stream.readAllBytes()).decode())
+        finally:
+            stream.close()
+
+    def _read_folders(self, manifest: dict, buckets: Iterable[str]) -> DataFrame:
+        schema = StructType.fromJson(manifest["schema"])
+        folders = [manifest["folders"][b] for b in buckets if b in manifest["folders"]]
+        return self.spark.read.schema(schema).parquet(*folders) if folders else self.spark.createDataFrame([], schema)
+
+    def touched_buckets(self, name: str, rows: DataFrame, key: Sequence[str]) -> list[int] | None:
+        """The buckets of ``name`` that the keys of ``rows`` fall into; None, for all, if it is not split yet."""
+        manifest = self._manifest(name)
+        if manifest is None:
+            return None
+        return sorted(r[0] for r in rows.select(bucket_of(key, manifest["buckets"])).distinct().collect())
+
+    def read_buckets(self, name: str, touched: Sequence[int] | None) -> DataFrame:
+        """The rows of some buckets; of all for None."""
+        manifest = self._manifest(name)
+        return self.read(name) if manifest is None or touched is None else self._read_folders(manifest, map(str, touched))
+
+    def write_buckets(self, name: str, df: DataFrame, key: Sequence[str], touched: Sequence[int] | None = None) -> DataFrame:
+        """Replace the ``touched`` buckets by the rows of ``df``, which lie in them, and return the whole table.
+
+        With None every bucket is replaced.  The data come first and the manifest last, so a write that fails
+        leaves the previous snapshot in place.
+        """
+        old = self._manifest(name) if touched is not None else None
+        buckets = old["buckets"] if old else self.buckets
+        data = f"{self.root}/{name}/data={uuid.uuid4().hex}"
+        split = df.withColumn("bucket", bucket_of(key, buckets)).repartition("bucket").sortWithinPartitions("bucket", *key)
+        split.write.partitionBy("bucket").parquet(data)
+        written = [st.getPath() for st in self._fs.listStatus(self._path_cls(data))]
+        new = {p.getName()[7:]: p.toString() for p in written if p.getName().startswith("bucket=")}
+        kept = {b: folder for b, folder in old["folders"].items() if int(b) not in touched} if old else {}
+        return self._publish(name, {"buckets": buckets, "folders": kept | new, "schema": json.loads(df.schema.json())})
+
+    def share_buckets(self, source: str, name: str) -> DataFrame:
+        """Make ``name`` a table with the rows that ``source`` has now, without copying them."""
+        return self._publish(name, self._manifest(source))
+
+    def _publish(self, name: str, manifest: dict) -> DataFrame:
+        target = self.new_path(name)
+        for file, content in ((MANIFEST, json.dumps(manifest)), ("_SUCCESS", "")):
+            stream = self._fs.create(self._path_cls(f"{target}/{file}"), False)
+            stream.write(content.encode())
+            stream.close()
+        return self.read(name)
 
     def new_path(self, name: str) -> str:
         """The folder of the next snapshot of ``name``."""

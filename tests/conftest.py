@@ -15,7 +15,8 @@ def spark(tmp_path_factory):
     ckpt = str(tmp_path_factory.mktemp("checkpoints"))
     s = (SparkSession.builder.master("local[4]").appName("mediaflow-tests")
          .config("spark.sql.shuffle.partitions", "4").config("spark.ui.enabled", "false")
-         .config("spark.sql.session.timeZone", "UTC").config("spark.checkpoint.dir", ckpt).getOrCreate())
+         .config("spark.sql.session.timeZone", "UTC").config("spark.checkpoint.dir", ckpt)
+         .config("spark.driver.memory", "4g").getOrCreate())
     s.sparkContext.setLogLevel("ERROR")
     yield s
     s.stop()

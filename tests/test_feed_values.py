@@ -125,14 +125,17 @@ def test_plugged_in_records_are_stored(spark, small):
     assert _set(got) == {("http://tv.example/prog/7", "Evening", "ch-1", "2024-01-04 20:00:00", "http://tv.example/7.png")}
 
 
-def test_wanted_iris_that_no_dump_file_has_are_listed_once(spark, tmp_path):
+def test_missing_iris_are_listed_for_each_dump_file(spark, tmp_path):
     folder, label = str(tmp_path / "in"), "<http://www.w3.org/2000/01/rdf-schema#label>"
-    lines = [(f, 1, f'<{X}> {label} "{f}"@en .') for f in ("one.nt", "two.nt")]
+    lines = [(f, 1, f'<{X}> {label} "{f}"@en .') for f in ("one.nt", "two.nt")] + [("two.nt", 2, "broken"), ("three.nt", 1, "broken")]
     spark.createDataFrame(lines, "file string, line_no bigint, line string").write.parquet(f"{folder}/kb_lines.parquet")
     spark.createDataFrame([], "url string, lang string, label string, types array<string>, depictions array<string>, "
                               "updated_at timestamp").write.parquet(f"{folder}/entity_store.parquet")
     store = Store(spark, str(tmp_path / "store"))
-    assert tuple(entities.load_entities(spark, folder, store, wanted=[X, Y]).first()) == (2, 0, 1, 1)
+    assert tuple(entities.load_entities(spark, folder, store, wanted=[X, Y]).first()) == (3, 0, 1, 1)
     assert {(r.url, r.label) for r in store.read("entities").collect()} == {(X, "two.nt")}
-    assert {r.missing for r in store.read("entity_load_summary_en").collect()} == {1}
-    assert [r[0] for r in entities.read_entity_list(spark, store.path("absent_entities_en")).collect()] == [Y]
+    assert {r.file: r.missing for r in store.read("entity_load_summary_en").collect()} == {"one.nt": 1, "two.nt": 1, "three.nt": 2}
+    missing = spark.read.text(store.path("missing_lists_en"))
+    assert _set(missing.select("file", "value")) == {("one.nt", Y), ("two.nt", Y), ("three.nt", X), ("three.nt", Y)}
+    entities.load_entities(spark, folder, store, lang="de", files=["two.nt"], wanted=[X])
+    assert sorted((r.file, r.line_no) for r in store.read("dump_line_errors").collect()) == [("three.nt", 1), ("two.nt", 2)]

@@ -3,6 +3,7 @@
 import pytest
 
 from mediaflow.operators import search
+from mediaflow.plans import lookups
 from mediaflow.sources.store import Store, new_store_root
 
 
@@ -43,3 +44,8 @@ def test_requests_in_one_plan(spark, tables):
     postings = search.text_postings(*tables, only_terms=search.request_terms(requests))
     found = search.batch_text_search(postings, requests).orderBy("request_id", "rank").collect()
     assert [tuple(r) for r in found] == [(1, 1, "news", "n1", 4), (2, 1, "subtitle", "s2", 2)]
+
+
+def test_no_results_wanted(spark, data_dir):
+    assert lookups.text_search_job(spark, f"{data_dir}/sf0.001", query="the", k=0).collect() == []
+    assert lookups.text_search_job(spark, f"{data_dir}/sf0.001", query="the", sources=["ocr"], stop_words=spark.createDataFrame([], "lang string, term string"), k=2).count() <= 2

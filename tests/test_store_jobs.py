@@ -127,5 +127,56 @@ def test_entity_list_round_trip_and_missing_list_fails(spark, small):
     back = entities.entity_list_io_job(spark, small, path)
     assert sorted(r[0] for r in back.collect()) == sorted(
         r[0] for r in entities.canonical_entity_set_job(spark, small).select("entity_url").collect())
+    entities.write_entity_list(spark.createDataFrame([("b",), ("é",), (None,)], "entity_url string"), path)
+    assert {r[0] for r in entities.read_entity_list(spark, path).collect()} == {"b", "é"}
     with pytest.raises(Exception):
         entities.read_entity_list(spark, f"{path}-absent").count()
+
+
+def test_update_writes_only_the_buckets_it_touches(spark):
+    store, schema = Store(spark, _root(spark, "buckets"), buckets=8), "url string, value int"
+    rows = spark.createDataFrame([(f"u{i}", i) for i in range(200)], schema)
+    assert _rows(store.write_buckets("t", rows, ["url"])) == _rows(rows)
+    store.share_buckets("t", "copy")
+    before = store._manifest("t")["folders"]
+    new = spark.createDataFrame([("u7", -7)], schema)
+    touched = store.touched_buckets("t", new, ["url"])
+    old = store.read_buckets("t", touched)
+    assert len(touched) == 1 and 0 < old.count() < 200
+    changed = store.write_buckets("t", old.where("url != 'u7'").unionByName(new), ["url"], touched)
+    after = store._manifest("t")["folders"]
+    assert [b for b in before if before[b] != after[b]] == [str(touched[0])]
+    assert _rows(changed) == _rows(rows.where("url != 'u7'").unionByName(new)) and _rows(store.read("copy")) == _rows(rows)
+    everything = store.write_buckets("t", rows.limit(0), ["url"])
+    assert everything.columns == ["url", "value"] and everything.count() == 0
+
+
+def test_batches_of_one_feed_equal_one_load(spark, small):
+    feed, now = spark.read.parquet(f"{small}/feed_messages.parquet"), "2024-03-05T00:00:00Z"
+    seeds = lambda: ingest.seed_tables(spark, small, ["news"], with_mentions=True)
+    whole, parts = (Store(spark, _root(spark, label)) for label in ("whole", "parts"))
+    ingest.ingest_batch(feed, whole, ["news"], now, seeds=seeds())
+    again = feed.limit(40).withColumn("received_at", F.expr("received_at + interval 1 day"))
+    first, second = feed.where("offset % 3 > 0"), feed.where("offset % 3 = 0")
+    for batch_id, batch in enumerate([first, second, second]):
+        ingest.ingest_batch(batch, parts, ["news"], now, batch_id, seeds=seeds())
+    for table in ("news", "mentions", "messages"):
+        assert _rows(whole.read(table)) == _rows(parts.read(table))
+    ingest.ingest_batch(again, parts, ["news"], now, 3)
+    assert {r.url for r in parts.read("news").collect()} == {r.url for r in whole.read("news").collect()}
+
+
+def test_unreadable_table_has_no_size(spark):
+    store = Store(spark, _root(spark, "size"))
+    assert ingest.table_size(store.write("t", spark.range(3))) == 3
+    assert ingest.table_size(spark.range(3).select(F.raise_error(F.lit("made up for the test")).alias("id")).distinct()) == -1
+
+
+def test_annotations_can_expire_with_their_item(spark, small):
+    store = Store(spark, _root(spark, "by-item"))
+    retention.seed_store(spark, small, store)
+    counted = {r.group_name: r.matched for r in retention.cascade_annotations_job(spark, small, now="2024-03-05T00:00:00Z").collect()}
+    before = store.read("mentions").count()
+    report = {r.table_name: r.removed for r in retention.run_retention(
+        store, now="2024-03-05T00:00:00Z", dry_run=False, annotations_by_item=True).collect()}
+    assert report["annotations"] == sum(counted.values()) == before - store.read("mentions").count() > 0
