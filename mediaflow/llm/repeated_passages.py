@@ -61,6 +61,18 @@ class Block:
         return positions, bucket << np.uint64(32) | hashes & np.uint64(0xFFFFFFFF)
 
 
+    def around(self, positions: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+        """A row with the text that passages with an anchor at each position can cover, and the document's id."""
+        width = row_width(length)
+        owner = np.searchsorted(self.offsets, positions, "right") - 1
+        rows = np.full((len(positions), width), OUTSIDE, np.uint8)
+        for part in (slice(at, at + SLICE // 8) for at in range(0, len(positions), SLICE // 8)):
+            at = positions[part, None] + np.arange(1 - PLACES, length)
+            inside = (at >= self.offsets[owner[part], None]) & (at < self.offsets[owner[part] + 1, None])
+            rows[part, :at.shape[1]][inside] = self.text[at[inside]]
+        return rows, self.ids[owner]
+
+
 def anchors(text: np.ndarray, length: int, start: int) -> tuple[np.ndarray, np.ndarray]:
     """For each ``length`` bytes of a text, where the gram with the least hash in them starts, and the hash."""
     gram = length - PLACES + 1
@@ -239,12 +251,7 @@ def without_repeats(docs: DataFrame, length: int = 50, id_col: str = "doc_id", t
             [np.unpackbits(np.frombuffer(a["flags"], np.uint8), count=a["n"]) for a in answers]).astype(bool)
         chosen = recurring[inverse]
         positions, keys = positions[chosen], keys[chosen]
-        owner = np.searchsorted(block.offsets, positions, "right") - 1
-        at = positions[:, None] + np.arange(1 - PLACES, width + 1 - PLACES)
-        outside = (at < block.offsets[owner][:, None]) | (at >= block.offsets[owner + 1][:, None])
-        outside[:, length + PLACES - 1:] = True
-        rows = np.where(outside, np.uint8(OUTSIDE), block.text[np.clip(at, 0, max(0, len(block.text) - 1))])
-        ids = block.ids[owner]
+        rows, ids = block.around(positions, length)
         # What a smaller id of this block holds needs no question.
         order, new = groups_of_rows(rows, ids)
         known = np.zeros(len(rows), bool)
@@ -256,14 +263,16 @@ def without_repeats(docs: DataFrame, length: int = 50, id_col: str = "doc_id", t
         done = [as_masks(places_inside(rows[known], length)).tobytes()] + [b""] * (len(parts) - 1)
         done_at = [positions[known].astype(np.uint32).tobytes()] + [b""] * (len(parts) - 1)
         of = lambda values: [values[asked[part]].tobytes() for _, part in parts]
+        packed = [pa.compress(text, "zstd", asbytes=True) for text in of(rows)]
         return pa.RecordBatch.from_pydict({
-            "block": [path] * len(parts), "bucket": [b for b, _ in parts], "ids": of(ids), "rows": of(rows),
+            "block": [path] * len(parts), "bucket": [b for b, _ in parts], "ids": of(ids), "rows": packed,
             "hashes": of(keys.astype(np.uint32)), "positions": of(positions.astype(np.uint32)), "done": done, "done_at": done_at})
 
     def decide(table: pa.Table) -> pa.Table:
         column = lambda name, kind: [np.frombuffer(x.as_buffer(), kind) for x in table[name]]
         all_ids = column("ids", np.int64)
-        ids, rows = np.concatenate(all_ids), np.concatenate(column("rows", np.uint8)).reshape(-1, width)
+        texts = [pa.decompress(x.as_buffer(), len(i) * width, "zstd") for x, i in zip(table["rows"], all_ids)]
+        ids, rows = np.concatenate(all_ids), np.frombuffer(b"".join(texts), np.uint8).reshape(-1, width)
         order, new = groups_of_rows(rows, ids)
         masks = np.zeros(len(ids), np.uint32)
         if len(ids):
