@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mediaflow.llm.labelled import labelled_sample
-from mediaflow.llm.words import keyed_text
+from mediaflow.llm.words import keyed_text, small_batches
 from mediaflow.shipping import ship_package
 
 CODES = np.arange(256)
@@ -105,7 +105,7 @@ def train_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", te
     sample = labelled_sample(labels, label_col, id_col, max_labelled)  # bounded, so it can be broadcast
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches, "text"):
             yield pa.RecordBatch.from_arrays(
                 [batch["label"], pa.array([statistics(t.as_py()) for t in batch["text"]], pa.list_(pa.float64()))],
                 ["label", "statistics"])
@@ -125,7 +125,7 @@ def score_quality(docs: DataFrame, model: BoostedTrees, id_col: str = "doc_id",
     ship_package(docs.sparkSession)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches, "text"):
             yield pa.RecordBatch.from_arrays([batch["id"], pa.array(model.score(batch["text"].to_pylist()))], ["id", "score"])
 
     texts = keyed_text(docs, id_col, text_col)
@@ -137,7 +137,7 @@ def of_quality(docs: DataFrame, model: BoostedTrees, threshold: float = 0.5, tex
     ship_package(docs.sparkSession)
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches, text_col):
             scores = model.score([(t or "").encode() for t in batch[text_col].to_pylist()])
             yield batch.filter(pa.array(scores >= threshold))
 

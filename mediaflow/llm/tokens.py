@@ -68,3 +68,8 @@ class WordTokenizer:
 def shared_tokenizer(path: str) -> WordTokenizer:
     """One tokenizer per Python worker, so that later tasks know the words of earlier ones."""
     return WordTokenizer(path)
+
+
+def release_tokenizer() -> None:
+    """Free the words that earlier tasks of this Python worker kept, for work that needs the memory."""
+    shared_tokenizer.cache_clear()

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from mediaflow.llm.labelled import labelled_sample
 from mediaflow.llm.storage import written
-from mediaflow.llm.words import keyed_text, plain_words
+from mediaflow.llm.words import keyed_text, plain_words, small_batches
 from mediaflow.shipping import ship_package
 
 # Counts up to this say nothing about a class; their share goes to the backoff.
@@ -85,13 +85,13 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def pair_counts(texts: DataFrame, vocabulary: dict[bytes, int]) -> DataFrame:
-    """``label``, ``pair`` (previous word times vocabulary size plus word) and ``n``, summed within each batch."""
+    """``label``, ``pair`` (previous word times vocabulary size plus word) and ``n``, summed within some megabytes of text."""
     size = len(vocabulary) + 1
     shared = texts.sparkSession.sparkContext.broadcast(vocabulary)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = shared.value
-        for batch in batches:
+        for batch in small_batches(batches, "text"):
             labels = np.array(batch["label"].to_pylist())
             texts = batch["text"].to_pylist()
             for label in np.unique(labels).tolist():
@@ -143,8 +143,15 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
     table = frequent.orderBy("pair").toArrow()
     models = ClassModels(vocabulary, shared[0], table["pair"].to_numpy(), np.array([table["0"], table["1"]], float),
                          totals, spent, continuations)
-    rest = chosen.where(~learn).select("text", "label").toLocalIterator()
-    models.calibrate([(models.features(bytes(text)), label) for text, label in rest])
+    shared_models = docs.sparkSession.sparkContext.broadcast(models)
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches, "text"):
+            features = [shared_models.value.features(t.as_py()) for t in batch["text"]]
+            yield pa.RecordBatch.from_arrays([batch["label"], pa.array(features, pa.list_(pa.float64()))], ["label", "features"])
+
+    rest = chosen.where(~learn).select("label", "text").mapInArrow(measure, "label int, features array<double>").collect()
+    models.calibrate([(np.array(r.features), r.label) for r in rest])
     return models
 
 
@@ -158,7 +165,7 @@ def score_toxicity(docs: DataFrame, models: ClassModels, id_col: str = "doc_id",
     shared = spark.sparkContext.broadcast(models)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches, "text"):
             scores = [shared.value.score(t.as_py()) for t in batch["text"]]
             yield pa.RecordBatch.from_arrays([batch["id"], pa.array(scores, pa.float64())], ["id", "score"])
 
@@ -172,7 +179,7 @@ def without_toxic(docs: DataFrame, models: ClassModels, threshold: float = 0.7,
     shared = docs.sparkSession.sparkContext.broadcast(models)
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches, text_col):
             yield batch.filter(pa.array([shared.value.score((t.as_py() or "").encode()) < threshold for t in batch[text_col]],
                                         pa.bool_()))
 

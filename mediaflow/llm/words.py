@@ -6,9 +6,15 @@ byte of a non-ASCII character is above 0x7F, so such characters never split.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from mediaflow.llm.tokens import release_tokenizer
+
 _KEPT = bytes(c if c > 127 or chr(c).isalnum() else 32 for c in range(256)).lower()
 
 
@@ -30,3 +36,15 @@ def text_bytes(column: str) -> Column:
 def keyed_text(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """Only the id and the text of each row, named ``id`` and ``text`` (as bytes)."""
     return docs.select(F.col(id_col).alias("id"), text_bytes(text_col).alias("text"))
+
+
+def small_batches(batches: Iterator[pa.RecordBatch], column: str, most: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about ``most`` bytes of text, so that memory does not grow with the rows of a batch.
+
+    A tokenizer that an earlier task left in the Python worker is freed first.
+    """
+    release_tokenizer()
+    for batch in batches:
+        part = pc.cumulative_sum(pc.binary_length(batch[column]).fill_null(0).cast("int64")).to_numpy() // most
+        starts = [0, *((part[1:] != part[:-1]).nonzero()[0] + 1).tolist(), len(batch)]
+        yield from (batch.slice(a, b - a) for a, b in zip(starts, starts[1:]) if a < b)
