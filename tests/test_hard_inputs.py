@@ -50,13 +50,14 @@ def test_one_bad_message_leaves_the_others(spark):
     assert {r.msg_id: r.reason for r in decoded if r.row_kind == "status"} == {"good": None, "bad": "syntax"}
 
 
-def test_long_numbers_are_no_stream_position(spark):
+def test_screen_texts_with_long_positions_have_no_start(spark):
     ma, video = "http://www.w3.org/ns/ma-ont#", "http://tv.example/prog/1/video"
     payload = (f"<http://tv.example/prog/1> <{ma}hasTrack> <{video}> . <{video}> a <{ma}VideoTrack> ; "
                "<http://rdfs.org/sioc/ns#content> '12,NEWS', '1234567890123456,A', '12345678901234567890,B' .")
     messages = spark.createDataFrame([("m", "ocr", payload.encode())], "msg_id string, topic string, value binary")
     quads = decode_messages(messages.withColumn("received_at", F.current_timestamp())).where("row_kind = 'quad'")
-    assert [r.text for r in extract_ocr(quads).collect()] == ["NEWS"]
+    found = {r.text: (r.url.removeprefix(f"{video}/-/"), r.start_time is None) for r in extract_ocr(quads).collect()}
+    assert found == {"NEWS": ("1073741871500", False), "A": ("p1234567890123456", True), "B": ("p12345678901234567890", True)}
 
 
 @pytest.mark.parametrize("text", ["\t12.5", "\n12.5 ", "12.5\r\n"])
