@@ -214,3 +214,21 @@ def test_program_details(spark, data_dir, tables):
         best[program] = min(best.get(program, (rank, values)), (rank, values), key=lambda pair: pair[0])
     found = {r[0]: list(r)[1:] for r in insights.program_details_job(spark, folder).collect()}
     assert found == {program: values for program, (_, values) in best.items()} and found
+
+
+@pytest.mark.parametrize("tables", FOLDERS)
+def test_media_lead(spark, data_dir, tables):
+    folder = os.path.join(data_dir, tables)
+    medium_of = {u: {"news": "news", "post": "social", "program": "tv"}[k] for u, k in rows_of(spark, folder, "media_store", "url", "kind")}
+    first = defaultdict(dict)
+    for resource, entity, date in rows_of(spark, folder, "mention_store", "resource_url", "entity_url", "mention_date"):
+        medium = medium_of.get(resource) or ("tv" if re.search(r"/(subtitles|audio)(/|$)", resource) else None)
+        if medium and entity is not None and date:
+            own = first[canonical(entity)]
+            own[medium] = min(date, own.get(medium, date))
+    expected = set()
+    for entity, own in first.items():
+        order = sorted((date, medium) for medium, date in own.items())
+        lead = (order[1][0] - order[0][0]) // dt.timedelta(seconds=1) if len(order) > 1 else None
+        expected.add((entity, own.get("news"), own.get("social"), own.get("tv"), order[0][1], lead))
+    assert {tuple(r) for r in insights.entity_media_lead_job(spark, folder).collect()} == expected
