@@ -232,3 +232,20 @@ def test_media_lead(spark, data_dir, tables):
         lead = (order[1][0] - order[0][0]) // dt.timedelta(seconds=1) if len(order) > 1 else None
         expected.add((entity, own.get("news"), own.get("social"), own.get("tv"), order[0][1], lead))
     assert {tuple(r) for r in insights.entity_media_lead_job(spark, folder).collect()} == expected
+
+
+def test_repaired_mentions(spark, data_dir, tmp_path):
+    folder = os.path.join(data_dir, "odd")
+    columns = ["resource_url", "entity_url", "label", "confidence", "mention_date", "insertion_date"]
+    rows = rows_of(spark, folder, "mention_store", *columns)
+    lowest = lambda v: (v is not None, v if v is not None else 0) if not isinstance(v, dt.datetime) else (True, v.timestamp())
+    best = {}
+    for resource, entity, *values in rows:
+        if entity is not None:
+            label, confidence, mentioned, inserted = values
+            rank = ([tuple(-x for x in map(float, lowest(v))) for v in (inserted, mentioned, confidence)], label is None, label or "")
+            key = (resource, canonical(entity))
+            best[key] = min(best.get(key, (rank, values)), (rank, values), key=lambda pair: pair[0])
+    found = insights.repair_mentions_job(spark, folder, store_root=str(tmp_path))
+    assert sorted(map(repr, map(tuple, found.collect()))) == sorted(repr((*key, *values)) for key, (_, values) in best.items())
+    assert Store(spark, str(tmp_path)).read("mentions_without_entity").count() == sum(r[1] is None for r in rows)
