@@ -45,7 +45,8 @@ def test_file_round_trip_over_blocks():
 
 
 def test_words_encode_like_whole_texts():
-    texts = ["It's a Test,\twith\n\nlines 123 and ÉÀ straße", "", "  ", "a\u00a0b\x1cc\u2028d", "<|endoftext|> x", "e\u0301 \u0301x 中文字"]
+    texts = ["It's a Test,\twith\n\nlines 123 and ÉÀ straße", "", "  ", "a\u00a0b\x1cc\u2028d", "<|endoftext|> x", "e\u0301 \u0301x 中文字",
+             "señ!! É?? a×! ÿ%%% don't. x's' foo_bar__ ß? Σ. 1a!! a\u0308!! \u0301!"]
     for text in texts:
         assert np.frombuffer(WORDS.encode(text.encode()), "<u4").tolist() == PLAIN.encode(text, add_special_tokens=False).ids
 
