@@ -9,10 +9,10 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from mediaflow.functions.batches import portions
 from mediaflow.llm.tokens import release_tokenizer
 
 _KEPT = bytes(c if c > 127 or chr(c).isalnum() else 32 for c in range(256)).lower()
@@ -44,7 +44,4 @@ def small_batches(batches: Iterator[pa.RecordBatch], column: str, most: int = 4
     A tokenizer that an earlier task left in the Python worker is freed first.
     """
     release_tokenizer()
-    for batch in batches:
-        part = pc.cumulative_sum(pc.binary_length(batch[column]).fill_null(0).cast("int64")).to_numpy() // most
-        starts = [0, *((part[1:] != part[:-1]).nonzero()[0] + 1).tolist(), len(batch)]
-        yield from (batch.slice(a, b - a) for a, b in zip(starts, starts[1:]) if a < b)
+    yield from portions(batches, column, most)
