@@ -84,10 +84,14 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.RecordBatch.from_pydict({"word": pa.array(seen.keys(), pa.binary()), "n": pa.array(seen.values(), pa.int64())})
 
 
-def pair_counts(texts: DataFrame, vocabulary: dict[bytes, int]) -> DataFrame:
-    """``label``, ``pair`` (previous word times vocabulary size plus word) and ``n``, summed within some megabytes of text."""
+def pair_counts(texts: DataFrame, vocabulary: dict[bytes, int], known_pairs: np.ndarray | None = None) -> DataFrame:
+    """``label``, ``pair`` (previous word times vocabulary size plus word) and ``n``, summed within some megabytes of text.
+
+    Pairs among the sorted ``known_pairs`` are left out.
+    """
     size = len(vocabulary) + 1
-    shared = texts.sparkSession.sparkContext.broadcast(vocabulary)
+    context = texts.sparkSession.sparkContext
+    shared, left_out = context.broadcast(vocabulary), context.broadcast(np.array([], np.int64) if known_pairs is None else known_pairs)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = shared.value
@@ -101,6 +105,9 @@ def pair_counts(texts: DataFrame, vocabulary: dict[bytes, int]) -> DataFrame:
                     ids = np.fromiter(map(known.get, words, [0] * len(words)), np.int64, len(words))
                     keys.append(np.concatenate(([0], ids[:-1]))[:len(ids)] * size + ids)
                 pairs, n = np.unique(np.concatenate(keys), return_counts=True)
+                if len(left_out.value):
+                    at = np.minimum(np.searchsorted(left_out.value, pairs), len(left_out.value) - 1)
+                    pairs, n = pairs[left_out.value[at] != pairs], n[left_out.value[at] != pairs]
                 yield pa.RecordBatch.from_arrays([pa.array(np.full(len(pairs), label, np.int32)), pa.array(pairs), pa.array(n)],
                                                  ["label", "pair", "n"])
 
@@ -136,11 +143,15 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
     totals, spent = by_word(pairs.groupBy("label", before).agg(
         F.sum("n").alias("n"), F.sum(F.least("n", F.lit(DISCOUNT))).alias("spent")), "n", "spent")
     continuations, = by_word(pairs.groupBy("label", word).agg(F.count("*").alias("types")), "types")
-    corpus = pair_counts(texts.withColumn("label", F.lit(0)), vocabulary).select("pair").distinct()
-    shared, = by_word(corpus.groupBy(F.lit(0).alias("label"), word).agg(F.count("*").alias("types")), "types")
 
     frequent = pairs.groupBy("pair").pivot("label", [0, 1]).sum("n").where(f"coalesce(`0`, 0) + coalesce(`1`, 0) > {DISCOUNT}").na.fill(0)
     table = frequent.orderBy("pair").toArrow()
+    # The frequent pairs of the labelled texts occur in the corpus, and in most of its parts: they are counted here, not shuffled.
+    known = table["pair"].to_numpy()
+    corpus = pair_counts(texts.withColumn("label", F.lit(0)), vocabulary, known).select("pair").distinct()
+    shared, = by_word(corpus.groupBy(F.lit(0).alias("label"), word).agg(F.count("*").alias("types")), "types")
+    shared[0] += np.bincount(known % size, minlength=size)
+
     models = ClassModels(vocabulary, shared[0], table["pair"].to_numpy(), np.array([table["0"], table["1"]], float),
                          totals, spent, continuations)
     shared_models = docs.sparkSession.sparkContext.broadcast(models)

@@ -5,7 +5,7 @@ import random
 import numpy as np
 
 from mediaflow.llm.quality import BoostedTrees, of_quality, score_quality, train_quality
-from mediaflow.llm.toxicity import score_toxicity, train_toxicity, without_toxic
+from mediaflow.llm.toxicity import pair_counts, score_toxicity, train_toxicity, without_toxic
 
 ODD = [(-1, None), (-2, ""), (None, "some words"), (-3, "long " * 100_000), (-3, "long " * 100_000), (-4, "%%% 😀 \n\n")]
 
@@ -59,3 +59,9 @@ def test_trees_learn_an_interaction():
     y = ((x[:, 0] > 0.5) ^ (x[:, 1] > 0.3)).astype(float)
     model = BoostedTrees().fit(x[:2_000], y[:2_000])
     assert ((model.predict(x[2_000:]) > 0.5) == y[2_000:]).mean() > 0.97
+
+
+def test_known_pairs_are_not_counted_again(spark):
+    texts = spark.createDataFrame([(0, b"a b a b")], "label int, text binary")  # numbered 1 2 1 2, after a 0; pairs are 3 * before + word
+    assert {(r.pair, r.n) for r in pair_counts(texts, {b"a": 1, b"b": 2}).collect()} == {(1, 1), (5, 2), (7, 1)}
+    assert {(r.pair, r.n) for r in pair_counts(texts, {b"a": 1, b"b": 2}, np.array([5, 8])).collect()} == {(1, 1), (7, 1)}
