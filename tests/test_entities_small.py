@@ -1,6 +1,9 @@
 """Dump parsing and entity folding on small dump lines built here (all values are made up for the test)."""
 
+import os
+
 from mediaflow.operators import entities as ent
+from mediaflow.plans import entities as jobs
 
 KB = "http://kb.example/resource/"
 LABEL = "<http://www.w3.org/2000/01/rdf-schema#label>"
@@ -69,3 +72,16 @@ def test_merge_keeps_stored_lists_and_adds_unseen_values(spark):
     assert out[("u1", "de")].types == ["t9"]
     assert out[("u2", "en")].depictions == ["i1"]
     assert out[("u3", "en")].is_new and out[("u3", "en")].types == [] and out[("u3", "en")].label is None
+
+
+def test_a_dump_is_parsed_once_for_all_languages(spark, data_dir, monkeypatch):
+    parsed = []
+    scan = ent.scan_triples
+    monkeypatch.setattr(ent, "scan_triples", lambda lines: parsed.append(lines) or scan(lines))
+    rows = jobs.refresh_entities_from_annotations_job(spark, os.path.join(data_dir, "sf0.001"), ["en", "de"]).collect()
+    assert [r.lang for r in rows] == ["en", "de"] and len(parsed) == 1
+
+
+def test_terms_may_hold_what_separates_them_in_a_rewritten_statement(spark):
+    rows = [("a.nt", 1, f'<{KB}Y> {LABEL} "$1 $2"@en . # $3\n'), ("a.nt", 2, f"{KB}Y\n{LABEL}\nno triple\n")]
+    assert [(r.line_no, r.subject, r.object) for r in ent.scan_triples(_lines(spark, rows)).collect()] == [(1, f"{KB}Y", "$1 $2")]
