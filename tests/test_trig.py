@@ -4,6 +4,7 @@ import time
 
 import pytest
 
+from mediaflow.sources import trig
 from mediaflow.sources.trig import TrigError, parse_ntriples_line, parse_trig
 
 PREFIXES = """@prefix ex: <http://ex.example/> .
@@ -21,6 +22,16 @@ def test_default_and_named_graphs():
     assert lit[3:] == ("x", "literal", None, "en-gb")
 
 
+def test_each_name_is_read_once_until_a_prefix_changes(monkeypatch):
+    read = []
+    once = trig._Parser.read_iri
+    monkeypatch.setattr(trig._Parser, "read_iri", lambda self, kind, val: read.append(val) or once(self, kind, val))
+    q = parse_trig("@prefix p: <http://a/> . p:x p:y p:x, p:z . @prefix p: <http://b/> . p:x p:y p:z .")
+    assert [x[1:4] for x in q] == [("http://a/x", "http://a/y", "http://a/x"), ("http://a/x", "http://a/y", "http://a/z"),
+                                   ("http://b/x", "http://b/y", "http://b/z")]
+    assert read == ["p:x", "p:y", "p:z"] * 2
+
+
 def test_repeated_statements_collapse_but_bracketed_blocks_do_not():
     doc = PREFIXES + "ex:g { ex:s ex:p ex:o . ex:s ex:p ex:o . ex:s ex:a [ ex:v 1 ] . ex:s ex:a [ ex:v 1 ] . }"
     q = parse_trig(doc)
